@@ -27,3 +27,12 @@ def schema_register(spark: SparkSession, folder: str, subject: str = S.RAW_SUBJE
         candidate = registry.with_optional_field(catalog, subject, "referrer_campaign")
     result = registry.register(catalog, subject, candidate)
     return result.catalog
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what
+# latest_schema_per_subject returns.
+LATEST_SCHEMA_PER_SUBJECT_SQL = """
+SELECT subject, max(version) AS version, arg_max(schema_id, version) AS schema_id,
+       arg_max(schema_json, version) AS schema_json
+FROM schema_catalog GROUP BY subject
+"""

@@ -188,3 +188,13 @@ def customer_ip_components(spark: SparkSession, folder: str) -> DataFrame:
             .select("customer_id",
                     F.coalesce("component", "customer_id").alias("component"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("size")))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what
+# dedup_latest_events returns.
+DEDUP_LATEST_EVENTS_SQL = """
+SELECT partition, "offset", timezone('UTC', timestamp) AS timestamp, value
+FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY partition, "offset") AS rn
+      FROM latest_messages)
+WHERE rn = 1
+"""

@@ -105,3 +105,13 @@ def customer_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("customer_id long, session_start timestamp, session_window_end timestamp, "
               "first_event timestamp, last_event timestamp, events long")
     return spark.read.schema(schema).parquet(f"{root}/out")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what
+# topic_replay_from_time returns with its default start.
+TOPIC_REPLAY_FROM_TIME_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timezone('UTC', timestamp) AS timestamp,
+       "timestampType", headers
+FROM raw_messages
+WHERE timestamp >= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+"""

@@ -198,3 +198,70 @@ def dead_letter_revalidation(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset",
         headers.last_header(F.col("headers"), S.CORRELATION_HEADER).alias("correlation_id"),
         F.col("framed").alias("value"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements that state what some of the queries above return, over
+# views named after the tables.  Tests compare the Spark plans with them.
+
+FRAME_AUDIT_SQL = """
+SELECT DISTINCT partition, "offset",
+       CAST(octet_length(value) AS INTEGER) AS length,
+       CASE WHEN octet_length(value) >= 1
+            THEN CAST('0x' || substr(hex(value), 1, 2) AS INTEGER) END AS magic,
+       CASE WHEN octet_length(value) >= 5
+            THEN CAST('0x' || substr(hex(value), 3, 8) AS BIGINT) END AS schema_id
+FROM raw_messages
+"""
+
+CORRELATION_LOOKUP_SQL = """
+SELECT DISTINCT partition, "offset",
+       decode(list_filter(headers, lambda h: h.key = 'X-Correlation-ID')[-1].value)
+           AS correlation_id,
+       CAST(coalesce(len(headers), 0) AS INTEGER) AS header_count
+FROM raw_messages
+"""
+
+SCHEMA_VERSION_MIX_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp, value FROM raw_messages)
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+       CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+            THEN CAST('0x' || substr(hex(value), 3, 8) AS BIGINT) END AS schema_id,
+       count(*) AS messages
+FROM m GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", value, headers FROM raw_messages)
+SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS copies
+FROM m WHERE value IS NOT NULL
+GROUP BY partition, value, headers HAVING count(*) >= 2
+"""
+
+INVALID_RATE_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", timestamp FROM raw_messages),
+     i AS (SELECT DISTINCT partition, "offset", timestamp FROM invalid_messages),
+     h AS (SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour, 1 AS raw, 0 AS inv FROM r
+           UNION ALL
+           SELECT date_trunc('hour', timezone('UTC', timestamp)), 0, 1 FROM i)
+SELECT hour, CAST(sum(raw) AS BIGINT) AS raw_count, CAST(sum(inv) AS BIGINT) AS invalid_count,
+       CAST(sum(inv) AS DOUBLE) / count(*) AS invalid_share
+FROM h GROUP BY hour
+"""
+
+REQUEST_SIZE_HISTOGRAM_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", headers FROM raw_messages),
+     c AS (SELECT decode(list_filter(headers, lambda h: h.key = 'X-Correlation-ID')[-1].value)
+                  AS cid FROM m),
+     s AS (SELECT cid, count(*) AS size FROM c WHERE cid <> '' GROUP BY cid)
+SELECT size, count(*) AS requests, CAST(sum(size) AS BIGINT) AS messages FROM s GROUP BY size
+"""
+
+INVALID_REASON_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp, headers FROM invalid_messages)
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+       decode(list_filter(headers, lambda h: h.key = 'X-Error-Message')[-1].value) AS error,
+       count(*) AS messages
+FROM m GROUP BY ALL
+"""
