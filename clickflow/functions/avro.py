@@ -258,7 +258,6 @@ def record_decoder(writers: dict[int, dict], reader: dict):
     out_type = arrow_type(reader)
     compiled: dict[int, Callable] = {}
 
-    @F.arrow_udf(S.spark_type(reader))
     def decode(bodies: pa.Array, ids: pa.Array) -> pa.Array:
         if not compiled:
             for key, schema in writers.items():
@@ -269,4 +268,6 @@ def record_decoder(writers: dict[int, dict], reader: dict):
             out.append(decode_body(body, fn) if fn is not None else None)
         return pa.array(out, type=out_type)
 
-    return decode
+    # Marked non-deterministic only so that a filter on the decoded record is
+    # never pushed below the decoding, which would decode every body twice.
+    return F.arrow_udf(decode, S.spark_type(reader)).asNondeterministic()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
@@ -38,7 +38,7 @@ def _type_ok(v: Column, path: list[str], inner: Any, tag: Column) -> Column:
         return tag.startswith("OBJECT<")
     ok = tag == F.lit(_JSON_TAG[inner])
     if inner == "int":
-        value = F.variant_get(v, variant_path(path), "bigint")
+        value = F.try_variant_get(v, variant_path(path), "bigint")
         ok = ok & value.between(-(2 ** 31), 2 ** 31 - 1)
     return ok
 
@@ -77,6 +77,48 @@ def first_error(v: Column, schema: dict) -> Column:
     return F.coalesce(*errors)
 
 
+def _fields(record: dict, prefix: list[str]):
+    """(path, field) of every field, depth first in schema order."""
+    for field in record["fields"]:
+        path = prefix + [field["name"]]
+        yield path, field
+        inner, _, _ = S.unwrap(field["type"])
+        if isinstance(inner, dict):
+            yield from _fields(inner, path)
+
+
+def with_error(df: DataFrame, v: str, schema: dict, out: str = "error") -> DataFrame:
+    """Add ``out``, the same verdict as ``first_error``, computed in two
+    projections: first the JSON type of every field once, as columns, then
+    the rule per field over those columns.  Keeping each expression small
+    lets Spark compile and JIT the generated code; one expression holding
+    every rule would be re-evaluated per branch and too large to compile."""
+    fields = list(_fields(schema, []))
+    value = F.col(v)
+    tags = [F.schema_of_variant(value).alias("_vt_root")]
+    for i, (path, _) in enumerate(fields):
+        tags.append(F.schema_of_variant(F.variant_get(value, variant_path(path), "variant"))
+                    .alias(f"_vt_{i}"))
+    tagged = df.select("*", *tags)
+    root = F.col("_vt_root")
+    errors = [F.when(~F.coalesce(root.startswith("OBJECT<"), F.lit(False)),
+                     F.lit("not_object:$"))]
+    for i, (path, field) in enumerate(fields):
+        inner, nullable, _ = S.unwrap(field["type"])
+        tag = F.col(f"_vt_{i}")
+        name = ".".join(path)
+        ok = _type_ok(value, path, inner, tag)
+        if nullable:
+            errors.append(F.when(tag.isNotNull() & (tag != "VOID") & ~ok, F.lit(f"type:{name}")))
+        else:
+            missing = "default" not in field
+            errors.append(F.when(tag.isNull() & F.lit(missing), F.lit(f"missing:{name}"))
+                          .when(tag == "VOID", F.lit(f"null:{name}"))
+                          .when(tag.isNotNull() & ~ok, F.lit(f"type:{name}")))
+    return (tagged.withColumn(out, F.coalesce(*errors))
+            .drop("_vt_root", *[f"_vt_{i}" for i in range(len(fields))]))
+
+
 def error_field(error: Column) -> Column:
     """The field named by an error text: ``not_object``, a dotted field path,
     or null for a valid value."""
@@ -96,5 +138,5 @@ def conform(v: Column, schema: dict, prefix: list[str] | None = None) -> Column:
             cols.append(conform(v, inner, path).alias(field["name"]))
         else:
             target = S.spark_type(inner).simpleString()
-            cols.append(F.variant_get(v, variant_path(path), target).alias(field["name"]))
+            cols.append(F.try_variant_get(v, variant_path(path), target).alias(field["name"]))
     return F.struct(*cols)

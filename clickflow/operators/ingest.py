@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickflow import schemas as S
 from clickflow.functions import avro, headers, validation
 from clickflow.functions.strict_json import strict_json_array
+from clickflow.sources.tables import spread
 
 RAW_V1 = S.parse_schema(S.RAW_EVENT_SCHEMA_V1)
 
@@ -35,7 +36,7 @@ def correlation_id(request_id: Column) -> Column:
 def with_elements(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``elements``: canonical JSON text of each array element, null when
     the body is not one strict JSON array."""
-    return requests.withColumn("elements", strict_json_array(F.col(body)))
+    return spread(requests).withColumn("elements", strict_json_array(F.col(body)))
 
 
 def elements(requests: DataFrame, schema: dict = RAW_V1) -> DataFrame:
@@ -45,13 +46,11 @@ def elements(requests: DataFrame, schema: dict = RAW_V1) -> DataFrame:
     JSON text), ``v`` (the element as a variant), ``error`` (null when valid),
     ``valid``."""
     exploded = (with_elements(requests)
-                .where(F.col("elements").isNotNull())
                 .select("*", F.posexplode("elements").alias("pos", "element"))
                 .drop("elements")
                 .withColumn("pos", F.col("pos").cast("int"))
                 .withColumn("v", F.try_parse_json("element")))
-    return (exploded
-            .withColumn("error", validation.first_error(F.col("v"), schema))
+    return (validation.with_error(exploded, "v", schema)
             .withColumn("valid", F.col("error").isNull()))
 
 
@@ -73,20 +72,30 @@ def request_status(requests: DataFrame, schema: dict = RAW_V1) -> DataFrame:
     """One row per request: status OK for a strict JSON array (even an empty
     one, or one whose elements all fail), else error with the array message;
     counts of valid and invalid elements (0 and 0 for error)."""
-    with_arrays = with_elements(requests)
-    verdicts = F.transform(
-        F.col("elements"),
-        lambda e: validation.first_error(F.try_parse_json(e), schema).isNull())
-    is_array = F.col("elements").isNotNull()
-    valid_count = F.size(F.filter(verdicts, lambda ok: ok))
-    return with_arrays.select(
+    # Elements are exploded with an outer explode, so refused bodies and empty
+    # arrays keep one row; the counts are then summed back per request.  All
+    # rows of a request come from one input row, so the partial aggregation
+    # before the shuffle already reduces them to one row per request.
+    exploded = (with_elements(requests)
+                .select("request_id", "received_at",
+                        F.col("elements").isNotNull().alias("is_array"),
+                        F.explode_outer("elements").alias("element"))
+                .withColumn("v", F.try_parse_json("element")))
+    checked = validation.with_error(exploded, "v", schema)
+    counted = checked.groupBy("request_id").agg(
+        F.first("received_at").alias("received_at"),
+        F.max(F.col("is_array").cast("int")).alias("is_array"),
+        F.count(F.when(F.col("element").isNotNull() & F.col("error").isNull(), 1))
+        .alias("valid_count"),
+        F.count(F.when(F.col("element").isNotNull() & F.col("error").isNotNull(), 1))
+        .alias("invalid_count"))
+    is_array = F.col("is_array") == 1
+    return counted.select(
         "request_id",
         F.when(is_array, F.lit("OK")).otherwise(F.lit("error")).alias("status"),
         F.when(~is_array, F.lit(S.ARRAY_ERROR_MESSAGE)).alias("message"),
-        F.when(is_array, valid_count).otherwise(0).cast("int").alias("valid_count"),
-        F.when(is_array, F.size("elements") - valid_count).otherwise(0)
-        .cast("int").alias("invalid_count"),
-        F.col("received_at"))
+        F.col("valid_count").cast("int"), F.col("invalid_count").cast("int"),
+        "received_at")
 
 
 def ingest(requests: DataFrame, raw_schema: dict, raw_schema_id: int,

@@ -43,3 +43,16 @@ def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "event_lines").select(
         F.col("file_name").cast("string"), F.col("line_no").cast("long"),
         F.col("line").cast("string"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over all cores before per-row Python work when it
+    arrives in fewer partitions than the cluster has cores (a small file with
+    one row group, say).  Large inputs already have more splits than cores and
+    pass through untouched, so no shuffle is added at scale."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
