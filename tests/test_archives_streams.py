@@ -119,6 +119,28 @@ def test_enrich_stream_restart_equals_one_run(spark, sf001, scratch):
     b = sorted(spark.read.parquet(f"{scratch}/b").select(*cols).collect())
     assert a == b and len(a) > 0
     assert len({(r[0], r[1]) for r in a}) == len(a)
-    # Each enriched value decodes to its raw event plus metadata.
-    decode_latest = latest_queries.latest_events_view
-    del decode_latest
+    # Each enriched value decodes to its raw event plus lineage metadata.
+    from clickflow.functions import avro as A
+    decode = A.record_decoder(latest.writers, latest.newest)
+    enriched = (spark.read.parquet(f"{scratch}/a")
+                .select(F.col("source_partition").alias("partition"),
+                        F.col("source_offset").alias("offset"),
+                        decode(F.substring("value", 6, 1 << 30),
+                               F.lit(latest.newest_id).cast("long")).alias("e")))
+    raw_rows = topic_queries.decode_raw_messages(spark, sf001).where("status = 'ok'")
+    msgs = read_topic(spark, sf001, "raw_messages").dropDuplicates(["partition", "offset"])
+    joined = (enriched.join(raw_rows, ["partition", "offset"])
+              .join(msgs.select("partition", "offset", F.col("timestamp").alias("message_time"),
+                                "value"), ["partition", "offset"]).collect())
+    assert len(joined) == len(a)
+    for row in joined:
+        e = row.e
+        assert e is not None
+        assert (e.id, e.type, e.event.user_agent, e.event.customer_id, e.event.timestamp,
+                e.event.session_id) == (row.id, row.type, row.user_agent, row.customer_id,
+                                        row.timestamp, row.session_id)
+        assert e.metadata.schema_id == int.from_bytes(bytes(row.value)[1:5], "big")
+        text = row.message_time.strftime("%Y-%m-%d %H:%M:%S")
+        if row.message_time.microsecond:
+            text += "." + f"{row.message_time.microsecond:06d}".rstrip("0")
+        assert e.metadata.timestamp == text
