@@ -30,9 +30,9 @@ def top_per_group(counts: DataFrame, group: str, order, k: int, rank: str = "ran
 def top_customers(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with most events and their share of all events
     (anonymous ones included in the total)."""
-    total = events.select(F.count(F.lit(1))).scalar()
-    counts = (events.where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("events")))
+    per_customer = events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
+    total = per_customer.select(F.sum("events")).scalar()
+    counts = per_customer.where(F.col("customer_id").isNotNull())
     top = counts.orderBy(F.col("events").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("customer_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id",
@@ -70,12 +70,12 @@ def top_search_terms(events: DataFrame, k: int = 20) -> DataFrame:
 def position_click_counts(events: DataFrame) -> DataFrame:
     clicks = (normalized_type(events)
               .where((F.col("event_type") == "product_click") & F.col("position").isNotNull()))
-    total = clicks.select(F.count(F.lit(1))).scalar()
-    return (clicks.groupBy("position")
-            .agg(F.count(F.lit(1)).alias("clicks"),
-                 F.countDistinct("product").alias("distinct_products"))
-            .select("position", "clicks", (F.col("clicks") / total).alias("share"),
-                    "distinct_products"))
+    per_position = (clicks.groupBy("position")
+                    .agg(F.count(F.lit(1)).alias("clicks"),
+                         F.countDistinct("product").alias("distinct_products")))
+    total = per_position.select(F.sum("clicks")).scalar()
+    return per_position.select("position", "clicks", (F.col("clicks") / total).alias("share"),
+                               "distinct_products")
 
 
 def conversion_funnel_daily(events: DataFrame) -> DataFrame:

@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 3600
 
 
+def _narrow(df: DataFrame) -> DataFrame:
+    """Materialise the few columns the sequence jobs need, in the cluster's
+    checkpoint folder: the jobs below read them four times (windows, bucket
+    summaries and the joins back), and decoding the topic once is cheaper
+    than four times.  It also cuts the lineage."""
+    from clickflow.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_previous(events: DataFrame, key: str, order: list[str], carry: list[str],
                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_<c>`` for every column in ``carry``: its value on the
@@ -48,7 +58,7 @@ def sessionize(events: DataFrame, key: str = "customer_id", time_col: str = "eve
     """One row per session: key, session_start, session_end, events.  A
     session starts at a key's first event and wherever the gap to the
     previous event exceeds ``gap_seconds`` (an equal gap stays in)."""
-    timed = events.select(key, time_col).withColumn("t", F.unix_micros(time_col))
+    timed = _narrow(events.select(key, time_col).withColumn("t", F.unix_micros(time_col)))
     prev = with_previous(timed, key, ["t"], ["t"], bucket_seconds)
     start = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap_seconds * 1_000_000)
     flagged = prev.withColumn("start", start.cast("int"))
@@ -73,8 +83,8 @@ def page_moves(events: DataFrame, gap_seconds: int = 1800,
     """Weighted edges (src, dst, weight) between consecutive pages of each
     customer (ordered by event time, id, correlation id) that differ and are
     at most ``gap_seconds`` apart."""
-    timed = events.select("customer_id", "event_time", "id", "correlation_id", "page") \
-        .withColumn("t", F.unix_micros("event_time"))
+    timed = _narrow(events.select("customer_id", "event_time", "id", "correlation_id", "page")
+                    .withColumn("t", F.unix_micros("event_time")))
     prev = with_previous(timed, "customer_id", ["t", "id", "correlation_id"],
                          ["t", "page"], bucket_seconds)
     moves = prev.where(F.col("prev_page").isNotNull()

@@ -158,3 +158,20 @@ def test_retention_cohorts(spark):
                  for r in reports.retention_cohorts(_events(spark, rows)).collect())
     assert got == [("2026-03-01", 0, 2, 2), ("2026-03-01", 2, 1, 2),
                    ("2026-03-02", 0, 1, 1), ("2026-03-02", 1, 1, 1)]
+
+
+def test_ordinal_within_groups(spark):
+    from clickflow.operators.ordinals import ordinal_within
+    rng = random.Random(4)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 10 ** 6), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k long, i long")
+    got = {r.i: r.ordinal for r in ordinal_within(df, ["g"], ["k", "i"], partitions=6).collect()}
+    by_group = defaultdict(list)
+    for g, k, i in rows:
+        by_group[g].append((k, i))
+    for members in by_group.values():
+        for pos, (_, i) in enumerate(sorted(members)):
+            assert got[i] == pos
+    whole = {r.i: r.ordinal for r in ordinal_within(df, [], ["i"], partitions=5).collect()}
+    assert whole == {i: i for i in range(3000)}
