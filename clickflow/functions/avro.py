@@ -230,6 +230,97 @@ def _compile(writer: Any, reader: Any) -> Callable[[bytes, int], tuple[Any, int]
     raise ValueError(f"cannot decode Avro type {inner!r}")
 
 
+class _Source:
+    """Python source of a decoder specialised to one (writer, reader) pair:
+    one flat function with the varint loops inlined, instead of a call per
+    field.  Built from the schema only, never from data."""
+
+    def __init__(self):
+        self.lines: list[str] = []
+        self.names = 0
+
+    def var(self) -> str:
+        self.names += 1
+        return f"v{self.names}"
+
+    def emit(self, depth: int, line: str) -> None:
+        self.lines.append("    " * depth + line)
+
+    def long(self, depth: int, target: str) -> None:
+        e = self.emit
+        e(depth, "b = buf[pos]; pos += 1; z = b & 127; s = 7")
+        e(depth, "while b & 128:")
+        e(depth + 1, "if s > 63: raise BadBody('bad varint')")
+        e(depth + 1, "b = buf[pos]; pos += 1; z |= (b & 127) << s; s += 7")
+        e(depth, "if z >> 64: raise BadBody('varint overflow')")
+        e(depth, f"{target} = (z >> 1) ^ -(z & 1)")
+
+    def value(self, depth: int, writer, reader, target: str) -> None:
+        inner, nullable, null_index = S.unwrap(writer)
+        if nullable:
+            branch = self.var()
+            self.long(depth, branch)
+            self.emit(depth, f"if {branch} == {null_index}:")
+            self.emit(depth + 1, f"{target} = None")
+            self.emit(depth, f"elif {branch} == {1 - null_index}:")
+            reader_inner = S.unwrap(reader)[0] if reader is not None else None
+            self.value(depth + 1, inner, reader_inner, target)
+            self.emit(depth, "else:")
+            self.emit(depth + 1, "raise BadBody('bad union branch')")
+            return
+        if isinstance(inner, dict):
+            reader_inner = S.unwrap(reader)[0] if reader is not None else None
+            types = ({f["name"]: f["type"] for f in reader_inner["fields"]}
+                     if isinstance(reader_inner, dict) else {})
+            got = {}
+            for field in inner["fields"]:
+                slot = self.var()
+                self.value(depth, field["type"], types.get(field["name"]), slot)
+                got[field["name"]] = slot
+            if isinstance(reader_inner, dict):
+                items = ", ".join(f"{f['name']!r}: {got.get(f['name'], 'None')}"
+                                  for f in reader_inner["fields"])
+                self.emit(depth, f"{target} = {{{items}}}")
+            else:
+                self.emit(depth, f"{target} = None")
+            return
+        if inner in ("long", "int"):
+            self.long(depth, target)
+            return
+        if inner in ("string", "bytes"):
+            size = self.var()
+            self.long(depth, size)
+            self.emit(depth, f"end = pos + {size}")
+            self.emit(depth, f"if {size} < 0 or end > n: raise BadBody('bad length')")
+            if inner == "string":
+                self.emit(depth, f"{target} = buf[pos:end].decode('utf-8'); pos = end")
+            else:
+                self.emit(depth, f"{target} = bytes(buf[pos:end]); pos = end")
+            return
+        if inner == "boolean":
+            self.emit(depth, "b = buf[pos]; pos += 1")
+            self.emit(depth, "if b > 1: raise BadBody('bad boolean')")
+            self.emit(depth, f"{target} = b == 1")
+            return
+        raise ValueError(f"cannot decode Avro type {inner!r}")
+
+
+def generated_decoder(writer: dict, reader: dict):
+    """A function ``decode(buf) -> dict or None`` for one writer schema shown
+    under ``reader``: None unless ``buf`` is exactly one record."""
+    src = _Source()
+    src.emit(0, "def decode(buf):")
+    src.emit(1, "n = len(buf); pos = 0")
+    src.emit(1, "try:")
+    src.value(2, writer, reader, "out")
+    src.emit(1, "except (BadBody, IndexError, UnicodeDecodeError):")
+    src.emit(2, "return None")
+    src.emit(1, "return out if pos == n else None")
+    scope = {"BadBody": BadBody}
+    exec("\n".join(src.lines), scope)
+    return scope["decode"]
+
+
 def decode_body(body: bytes, decoder) -> dict | None:
     """Decode one body with a compiled decoder; None unless it is exactly one
     record."""
@@ -261,11 +352,11 @@ def record_decoder(writers: dict[int, dict], reader: dict):
     def decode(bodies: pa.Array, ids: pa.Array) -> pa.Array:
         if not compiled:
             for key, schema in writers.items():
-                compiled[key] = _compile(schema, reader)
+                compiled[key] = generated_decoder(schema, reader)
         out = []
         for body, sid in zip(bodies.to_pylist(), ids.to_pylist()):
             fn = compiled.get(sid) if body is not None else None
-            out.append(decode_body(body, fn) if fn is not None else None)
+            out.append(fn(body) if fn is not None else None)
         return pa.array(out, type=out_type)
 
     # Marked non-deterministic only so that a filter on the decoded record is
