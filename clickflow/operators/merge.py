@@ -2,11 +2,10 @@
 
 Each table keeps exact state beside it: the set of keys already counted,
 appended with an anti-join so that it never holds a key twice.  Merging a
-batch adds only unseen keys to the state and recomputes the result rows of
-the keys the batch touches, reading just the state buckets they hash to.
-Re-applying a batch therefore adds nothing and leaves the table unchanged.
-The result table is small (one row per day or per customer) and is written
-as a new version per batch.
+batch finds the keys the state lacks - reading only the state buckets the
+batch touches - and folds just those into the result table.  Re-applying a
+batch finds nothing new and leaves the table unchanged.  The result table
+(one row per day or per customer) is written as a new version per batch.
 """
 
 from __future__ import annotations
@@ -28,40 +27,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _add_to_state(spark: SparkSession, keys: DataFrame, state: str, key_cols: list[str],
-                  bucket_col: str) -> DataFrame:
-    """Append keys not yet in ``state``; return the touched bucket numbers."""
+def _unseen(spark: SparkSession, keys: DataFrame, state: str, key_cols: list[str],
+            bucket_col: str) -> DataFrame:
+    """Distinct ``keys`` not yet in ``state``, with their bucket.  The state
+    is partitioned by bucket, so Spark prunes it to the buckets the batch
+    touches when it plans the anti-join."""
     fresh = keys.distinct().withColumn("bucket", _bucket(bucket_col))
     if _exists(spark, state):
-        seen = spark.read.parquet(state)
-        fresh = fresh.join(seen, key_cols + ["bucket"], "left_anti")
-    fresh.write.mode("append").partitionBy("bucket").parquet(state)
-    return keys.select(_bucket(bucket_col).alias("bucket")).distinct()
+        fresh = fresh.join(spark.read.parquet(state), key_cols + ["bucket"], "left_anti")
+    return fresh
 
 
-def _upsert(spark: SparkSession, previous: str | None, fresh: DataFrame, key: str,
-            touched: DataFrame, target: str) -> None:
-    if previous is not None and _exists(spark, previous):
-        kept = spark.read.parquet(previous).join(touched, key, "left_anti")
-        fresh = kept.unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(target)
+def _append(fresh: DataFrame, state: str) -> None:
+    # One file per touched bucket and batch keeps the state's file count small.
+    fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(state)
 
 
 def merge_daily_uniques(spark: SparkSession, batch: DataFrame, state: str,
                         previous: str | None, target: str) -> None:
     """Merge one batch of decoded events into the daily unique-user table.
 
-    State: distinct (day, customer_id) pairs bucketed by day.  The table at
-    ``target`` becomes the one at ``previous`` with the touched days
-    recounted."""
+    State: distinct (day, customer_id) pairs bucketed by day.  Only pairs the
+    state lacks are new, so each day's count grows by its number of new
+    pairs; re-applying a batch finds no new pair and changes nothing."""
     pairs = (batch.where(F.col("customer_id").isNotNull())
              .select(F.substring("timestamp", 1, 10).alias("day"), "customer_id"))
-    buckets = _add_to_state(spark, pairs, state, ["day", "customer_id"], "day")
-    days = pairs.select("day").distinct()
-    current = (spark.read.parquet(state).join(F.broadcast(buckets), "bucket", "left_semi")
-               .join(days, "day", "left_semi")
-               .groupBy("day").agg(F.count(F.lit(1)).alias("unique_users")))
-    _upsert(spark, previous, current, "day", days, target)
+    fresh = _unseen(spark, pairs, state, ["day", "customer_id"], "day")
+    added = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("added"))
+    if previous is not None and _exists(spark, previous):
+        table = (spark.read.parquet(previous).join(added, "day", "full")
+                 .select("day", (F.coalesce("unique_users", F.lit(0))
+                                 + F.coalesce("added", F.lit(0))).alias("unique_users")))
+    else:
+        table = added.select("day", F.col("added").alias("unique_users"))
+    # The new table version is written before the state grows, so both see
+    # the same unseen keys; a batch that fails in between is simply re-run.
+    table.write.mode("overwrite").parquet(target)
+    _append(fresh, state)
 
 
 def merge_customer_profiles(spark: SparkSession, batch: DataFrame, state: str,
@@ -70,16 +72,36 @@ def merge_customer_profiles(spark: SparkSession, batch: DataFrame, state: str,
     and last active day, active days, events).
 
     State: distinct (customer_id, day, value hash) rows bucketed by customer,
-    so a message value counted in an earlier batch is not counted again."""
+    so a message value counted in an earlier batch is not counted again.  A
+    profile grows by the batch's unseen rows and unseen active days."""
     rows = (batch.where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
             .select("customer_id", "day", F.sha2(F.col("value"), 256).alias("value_hash")))
-    buckets = _add_to_state(spark, rows, state, ["customer_id", "day", "value_hash"],
-                            "customer_id")
-    customers = rows.select("customer_id").distinct()
-    current = (spark.read.parquet(state).join(F.broadcast(buckets), "bucket", "left_semi")
-               .join(customers, "customer_id", "left_semi")
-               .groupBy("customer_id")
-               .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-                    F.countDistinct("day").alias("active_days"),
-                    F.count(F.lit(1)).alias("events")))
-    _upsert(spark, previous, current, "customer_id", customers, target)
+    fresh = _unseen(spark, rows, state, ["customer_id", "day", "value_hash"], "customer_id")
+    days = fresh.select("customer_id", "day", "bucket").distinct()
+    if _exists(spark, state):
+        known_days = spark.read.parquet(state).select("customer_id", "day", "bucket")
+        days = days.join(known_days, ["customer_id", "day", "bucket"], "left_anti")
+    new_days = days.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_days"))
+    delta = (fresh.groupBy("customer_id")
+             .agg(F.min("day").alias("d_first"), F.max("day").alias("d_last"),
+                  F.count(F.lit(1)).alias("d_events"))
+             .join(new_days, "customer_id", "left"))
+    if previous is not None and _exists(spark, previous):
+        old = spark.read.parquet(previous)
+        table = old.join(delta, "customer_id", "full").select(
+            "customer_id",
+            F.least("first_day", "d_first").alias("first_day"),
+            F.greatest("last_day", "d_last").alias("last_day"),
+            (F.coalesce("active_days", F.lit(0)) + F.coalesce("new_days", F.lit(0)))
+            .alias("active_days"),
+            (F.coalesce("events", F.lit(0)) + F.coalesce("d_events", F.lit(0)))
+            .alias("events"))
+    else:
+        table = delta.select("customer_id", F.col("d_first").alias("first_day"),
+                             F.col("d_last").alias("last_day"),
+                             F.coalesce("new_days", F.lit(0)).alias("active_days"),
+                             F.col("d_events").alias("events"))
+    # The new table version is written before the state grows, so both see
+    # the same unseen rows; a batch that fails in between is simply re-run.
+    table.write.mode("overwrite").parquet(target)
+    _append(fresh, state)

@@ -12,23 +12,26 @@ from clickflow import schemas as S
 from clickflow.functions import eventtime
 from clickflow.operators import decode as D
 from clickflow.operators import merge
-from clickflow.session import work_dir
+from clickflow.session import checkpoint_root, work_dir
 from clickflow.sources.catalog import Resolved
 from clickflow.sources.tables import read_catalog, read_topic
 
 
-def _batches(spark: SparkSession, folder: str):
-    msgs = read_topic(spark, folder, "latest_messages")
-    day = F.to_date("timestamp")
-    dates = [r.d for r in msgs.select(day.alias("d")).distinct().orderBy("d").collect()]
+def _batches(spark: SparkSession, folder: str, resolved: Resolved):
+    """Decoded events split by UTC message day, in date order.  The topic is
+    decoded once into the checkpoint folder (value, customer, event time text
+    and message day); each batch then reads its day from there."""
+    msgs = read_topic(spark, folder, "latest_messages").select("timestamp", "value")
+    decoded = D.decode(msgs, resolved).where(F.col("status") == "ok").select(
+        "value", F.col("record.event.customer_id").alias("customer_id"),
+        F.col("record.event.timestamp").alias("timestamp"),
+        F.to_date("timestamp").alias("message_day"))
+    checkpoint_root(spark)
+    decoded = decoded.checkpoint(eager=True)
+    dates = [r.d for r in decoded.select(F.col("message_day").alias("d")).distinct()
+             .orderBy("d").collect()]
     for d in dates:
-        yield msgs.where(day == F.lit(d))
-
-
-def _decoded(batch: DataFrame, resolved: Resolved) -> DataFrame:
-    decoded = D.decode(batch.select("value"), resolved).where(F.col("status") == "ok")
-    return decoded.select("value", F.col("record.event.customer_id").alias("customer_id"),
-                          F.col("record.event.timestamp").alias("timestamp"))
+        yield decoded.where(F.col("message_day") == F.lit(d)).drop("message_day")
 
 
 def unique_users_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +39,9 @@ def unique_users_merge(spark: SparkSession, folder: str) -> DataFrame:
     resolved = Resolved(read_catalog(spark, folder), S.LATEST_SUBJECT)
     root = work_dir(spark, "unique_users_merge")
     previous = None
-    for i, batch in enumerate(_batches(spark, folder)):
+    for i, batch in enumerate(_batches(spark, folder, resolved)):
         target = f"{root}/table/v{i:05d}"
-        merge.merge_daily_uniques(spark, _decoded(batch, resolved), f"{root}/state",
-                                  previous, target)
+        merge.merge_daily_uniques(spark, batch, f"{root}/state", previous, target)
         previous = target
     if previous is None:
         return spark.createDataFrame([], "day string, unique_users long")
@@ -52,9 +54,8 @@ def customer_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     resolved = Resolved(read_catalog(spark, folder), S.LATEST_SUBJECT)
     root = work_dir(spark, "customer_profiles")
     previous = None
-    for i, batch in enumerate(_batches(spark, folder)):
-        events = _decoded(batch, resolved).withColumn(
-            "day", eventtime.calendar_day(F.col("timestamp")))
+    for i, batch in enumerate(_batches(spark, folder, resolved)):
+        events = batch.withColumn("day", eventtime.calendar_day(F.col("timestamp")))
         target = f"{root}/table/v{i:05d}"
         merge.merge_customer_profiles(spark, events, f"{root}/state", previous, target)
         previous = target
