@@ -237,3 +237,23 @@ def sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
     return (sessions.writeStream.outputMode("append").foreachBatch(_batch_writer(sink))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# ------------------------------------------------------------ ingest
+
+
+def ingest_stream(spark: SparkSession, landing: str, raw_topic: str, invalid_topic: str,
+                  status_path: str, checkpoint: str, raw: Resolved) -> StreamingQuery:
+    """Ingest request bodies as they land: each micro-batch writes its raw
+    messages, dead letters and status rows (see
+    ``pipeline.write_ingest_batch``)."""
+    from clickflow.operators import pipeline
+    bodies = spark.readStream.schema(S.REQUESTS).parquet(landing)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pipeline.write_ingest_batch(batch, raw, raw_topic, invalid_topic, status_path,
+                                    batch_id)
+
+    return (bodies.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
