@@ -24,9 +24,13 @@ from clickflow.sources.tables import spread
 RAW_V1 = S.parse_schema(S.RAW_EVENT_SCHEMA_V1)
 
 
-def correlation_id(request_id: Column) -> Column:
+def correlation_id(request_id: Column, random: bool = False) -> Column:
     """A UUID-shaped id per request, derived from the request id so that a
-    replay of the same requests gives the same ids."""
+    replay of the same requests gives the same ids; ``random=True`` draws a
+    fresh UUID per row instead (apply it to requests, before the explode, so
+    that the elements of a request share it)."""
+    if random:
+        return F.expr("uuid()")
     h = F.md5(F.concat(F.lit("req-"), request_id.cast("string")))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
                        F.substring(h, 13, 4), F.substring(h, 17, 4),

@@ -41,6 +41,13 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+# How a query is triggered.  The default processes everything available and
+# stops (a scheduled job or a test); a service passes, for example,
+# {"processingTime": "2 minutes"} so that every micro-batch - and so every
+# file it writes - closes at least every two minutes.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger."""
     query.awaitTermination()
@@ -58,7 +65,7 @@ def _batch_writer(sink: str, fmt: str = "parquet"):
 
 
 def replay_from_time(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     start: str) -> StreamingQuery:
+                     start: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Replay a topic from message time ``start`` on: every (partition,
     offset) once, all columns unchanged, headers included."""
     stream = (topic_stream(spark, source)
@@ -66,7 +73,7 @@ def replay_from_time(spark: SparkSession, source: str, sink: str, checkpoint: st
               .dropDuplicates(["partition", "offset"]))
     return (stream.writeStream.foreachBatch(_batch_writer(sink))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 # ------------------------------------------------------------ enrichment
@@ -97,7 +104,7 @@ def enriched(stream: DataFrame, raw: Resolved, latest: Resolved) -> DataFrame:
 
 def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
                   checkpoint: str, raw: Resolved, latest: Resolved,
-                  latest_topic: str = S.LATEST_SUBJECT) -> StreamingQuery:
+                  latest_topic: str = S.LATEST_SUBJECT, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stream the raw topic into the enriched topic folder (keyless, no
     headers), quarantining undecodable or uncorrelated messages."""
     stream = enriched(topic_stream(spark, source), raw, latest)
@@ -119,7 +126,7 @@ def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
 
     return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 # ------------------------------------------------------------ unique users
@@ -138,7 +145,7 @@ def unique_users_updates(stream: DataFrame, latest: Resolved) -> DataFrame:
 
 
 def unique_users_stream(spark: SparkSession, source: str, sink: str, archive: str | None,
-                        checkpoint: str, latest: Resolved) -> StreamingQuery:
+                        checkpoint: str, latest: Resolved, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Publish every change of the daily count as a keyed JSON message
     (key = day, value = {"TIMESTAMP": day, "UNIQUE_USERS": n}); optionally
     archive the updates as JSON under their day folder, hour 00."""
@@ -168,7 +175,7 @@ def unique_users_stream(spark: SparkSession, source: str, sink: str, archive: st
 
     return (updates.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -188,7 +195,7 @@ def latest_event_stream(spark: SparkSession, source: str, latest: Resolved) -> D
 
 
 def dedup_event_ids_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           latest: Resolved, keep: str = "1 hour") -> StreamingQuery:
+                           latest: Resolved, keep: str = "1 hour", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Drop repeated enriched events by (correlation id, event id), keeping
     dedup state for ``keep`` of message time."""
     events = (latest_event_stream(spark, source, latest)
@@ -196,11 +203,11 @@ def dedup_event_ids_stream(spark: SparkSession, source: str, sink: str, checkpoi
               .dropDuplicatesWithinWatermark(["correlation_id", "id"]))
     return (events.writeStream.foreachBatch(_batch_writer(sink))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def hourly_types_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        latest: Resolved, watermark: str = "2 hours") -> StreamingQuery:
+                        latest: Resolved, watermark: str = "2 hours", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Events per one-hour event-time window and normalised type; a window
     is emitted once the watermark passes its end."""
     events = (latest_event_stream(spark, source, latest)
@@ -214,12 +221,12 @@ def hourly_types_stream(spark: SparkSession, source: str, sink: str, checkpoint:
                       "event_type", "events"))
     return (counts.writeStream.outputMode("append").foreachBatch(_batch_writer(sink))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     latest: Resolved, gap: str = "30 minutes",
-                    watermark: str = "2 hours") -> StreamingQuery:
+                    watermark: str = "2 hours", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Customer sessions with an inactivity gap, closed and emitted when the
     event-time watermark passes their end."""
     events = (latest_event_stream(spark, source, latest)
@@ -236,14 +243,14 @@ def sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
                         "first_event", "last_event", "events"))
     return (sessions.writeStream.outputMode("append").foreachBatch(_batch_writer(sink))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 # ------------------------------------------------------------ ingest
 
 
 def ingest_stream(spark: SparkSession, landing: str, raw_topic: str, invalid_topic: str,
-                  status_path: str, checkpoint: str, raw: Resolved) -> StreamingQuery:
+                  status_path: str, checkpoint: str, raw: Resolved, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Ingest request bodies as they land: each micro-batch writes its raw
     messages, dead letters and status rows (see
     ``pipeline.write_ingest_batch``)."""
@@ -256,4 +263,4 @@ def ingest_stream(spark: SparkSession, landing: str, raw_topic: str, invalid_top
 
     return (bodies.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
