@@ -54,11 +54,15 @@ def with_previous(events: DataFrame, key: str, order: list[str], carry: list[str
 
 
 def sessionize(events: DataFrame, key: str = "customer_id", time_col: str = "event_time",
-               gap_seconds: int = 1800, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+               gap_seconds: int = 1800, bucket_seconds: int = BUCKET_SECONDS,
+               flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per session: key, session_start, session_end, events.  A
     session starts at a key's first event and wherever the gap to the
-    previous event exceeds ``gap_seconds`` (an equal gap stays in)."""
-    timed = _narrow(events.select(key, time_col).withColumn("t", F.unix_micros(time_col)))
+    previous event exceeds ``gap_seconds`` (an equal gap stays in).  Each
+    boolean column named in ``flags`` is carried along and reported per
+    session as true when any of its events has it."""
+    timed = _narrow(events.select(key, time_col, *flags)
+                    .withColumn("t", F.unix_micros(time_col)))
     prev = with_previous(timed, key, ["t"], ["t"], bucket_seconds)
     start = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap_seconds * 1_000_000)
     flagged = prev.withColumn("start", start.cast("int"))
@@ -74,7 +78,8 @@ def sessionize(events: DataFrame, key: str = "customer_id", time_col: str = "eve
                 .withColumn("session", F.col("offset") + F.sum("start").over(running)))
     return (numbered.groupBy(key, "session")
             .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
-                 F.count(F.lit(1)).alias("events"))
+                 F.count(F.lit(1)).alias("events"),
+                 *[F.max(F.col(f).cast("int")).cast("boolean").alias(f) for f in flags])
             .drop("session"))
 
 

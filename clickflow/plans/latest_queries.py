@@ -198,3 +198,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY partition, "offse
       FROM latest_messages)
 WHERE rn = 1
 """
+
+
+def session_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of session start: sessions of known customers (30-minute
+    inactivity gap), how many contain a placed order, and that share."""
+    events = (reports.normalized_type(latest(spark, folder))
+              .where(F.col("customer_id").isNotNull())
+              .withColumn("event_time", eventtime.event_time(F.col("timestamp")))
+              .where(F.col("event_time").isNotNull())
+              .withColumn("ordered", F.col("event_type") == "placed_order"))
+    found = sessions.sessionize(events, flags=("ordered",))
+    return (found.groupBy(F.to_date("session_start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count(F.when(F.col("ordered"), 1)).alias("converting"))
+            .withColumn("conversion", F.col("converting") / F.col("sessions")))

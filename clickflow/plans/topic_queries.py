@@ -265,3 +265,19 @@ SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
        count(*) AS messages
 FROM m GROUP BY ALL
 """
+
+
+def late_event_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC message hour of the raw topic: decodable events, those with a
+    parseable event time, those that arrived more than an hour after it, and
+    the late share of the timed ones - to watch offline clients."""
+    events = D.raw_events(read_topic(spark, folder, "raw_messages"), _raw(spark, folder),
+                          extra=())
+    et = eventtime.event_time(F.col("timestamp"))
+    delay = F.unix_micros("message_time") - F.unix_micros(et)
+    return (events.groupBy(F.date_trunc("hour", "message_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(et).alias("timed"),
+                 F.count(F.when(delay > 3600 * 1_000_000, 1)).alias("late"))
+            .withColumn("late_share", F.when(F.col("timed") > 0,
+                                             F.col("late") / F.col("timed"))))

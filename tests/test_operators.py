@@ -175,3 +175,13 @@ def test_ordinal_within_groups(spark):
             assert got[i] == pos
     whole = {r.i: r.ordinal for r in ordinal_within(df, [], ["i"], partitions=5).collect()}
     assert whole == {i: i for i in range(3000)}
+
+
+def test_session_flags(spark):
+    t0 = datetime(2026, 3, 2)
+    rows = [(1, t0, False), (1, t0 + timedelta(minutes=10), True), (1, t0 + timedelta(hours=2), False),
+            (2, t0, False), (2, t0 + timedelta(minutes=30), False)]
+    df = spark.createDataFrame(rows, "customer_id long, event_time timestamp, ordered boolean")
+    got = sorted((r.customer_id, r.events, r.ordered)
+                 for r in sessions.sessionize(df, flags=("ordered",)).collect())
+    assert got == [(1, 1, False), (1, 2, True), (2, 2, False)]
