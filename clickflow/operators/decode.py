@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickflow.functions import avro, frames, headers
 from clickflow.schemas import CORRELATION_HEADER
 from clickflow.sources.catalog import Resolved
+from clickflow.sources.tables import spread
 
 EVENT_FIELDS = ("user_agent", "ip", "customer_id", "timestamp", "page", "query",
                 "product", "referrer", "position", "session_id")
@@ -69,28 +70,36 @@ def latest_events(messages: DataFrame, resolved: Resolved, *,
     ``distinct='value'`` counts each distinct value once (re-emitted copies
     drop out); ``distinct='offset'`` counts each (partition, offset) once.
     Columns: partition, offset, message_time, id, type, the event fields,
-    correlation_id, meta_timestamp, meta_schema_id, writer_schema_id."""
-    msgs = messages.select("partition", "offset", "timestamp", "value")
-    msgs = distinct_values(msgs) if distinct == "value" else distinct_offsets(msgs)
-    decoded = decode(msgs, resolved).where(F.col("status") == "ok")
-    return decoded.select(
+    correlation_id, meta_timestamp, meta_schema_id, writer_schema_id.
+
+    Messages are decoded where they are read, before any shuffle, and the
+    copies are dropped afterwards: the exchange then carries only the columns
+    a report uses plus a 256-bit digest of the value, not the value bytes.
+    Copies are byte-equal, so they decode alike and any one of them stands
+    for the group."""
+    msgs = spread(messages.select("partition", "offset", "timestamp", "value"))
+    decoded = decode(msgs, resolved).where(F.col("status") == "ok").select(
         "partition", "offset", F.col("timestamp").alias("message_time"),
-        *event_columns(), *metadata_columns(), "writer_schema_id")
+        *event_columns(), *metadata_columns(), "writer_schema_id",
+        F.sha2(F.col("value"), 256).alias("value_digest"))
+    keys = ["value_digest"] if distinct == "value" else ["partition", "offset"]
+    return decoded.dropDuplicates(keys).drop("value_digest")
 
 
 def raw_events(messages: DataFrame, resolved: Resolved, *, keep_bad: bool = False,
                extra=("headers",)) -> DataFrame:
     """Decoded raw events, one per (partition, offset), as flat columns with
     status, message_time and correlation_id.  Only decodable messages unless
-    ``keep_bad``."""
-    msgs = distinct_offsets(messages.select(
-        "partition", "offset", "timestamp", "value", *extra))
+    ``keep_bad``.  Decoding happens before the de-duplication shuffle, which
+    then moves only the columns a query uses (repeated offsets are copies)."""
+    msgs = spread(messages.select("partition", "offset", "timestamp", "value", *extra))
     decoded = decode(msgs, resolved)
     if not keep_bad:
         decoded = decoded.where(F.col("status") == "ok")
-    return decoded.select(
+    flat = decoded.select(
         "partition", "offset", F.col("timestamp").alias("message_time"), "status",
         *event_columns(), "writer_schema_id", *extra)
+    return distinct_offsets(flat)
 
 
 def correlation(messages: DataFrame) -> DataFrame:
