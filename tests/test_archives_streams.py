@@ -144,3 +144,21 @@ def test_enrich_stream_restart_equals_one_run(spark, sf001, scratch):
         if row.message_time.microsecond:
             text += "." + f"{row.message_time.microsecond:06d}".rstrip("0")
         assert e.metadata.timestamp == text
+
+
+def test_open_streams_are_consistent_with_batch(spark, sf001):
+    from clickflow.plans import stream_queries
+    dedup = stream_queries.stream_dedup_event_ids(spark, sf001)
+    events = latest_queries.latest(spark, sf001, distinct="offset")
+    assert dedup.count() <= events.count()
+    assert dedup.count() >= events.select("correlation_id", "id").distinct().count()
+    hourly = {(r.window_start, r.event_type): r.events
+              for r in stream_queries.hourly_events_by_type_stream(spark, sf001).collect()}
+    from clickflow.operators import reports
+    # The stream counts every message it reads; compare with the batch count
+    # over messages, not over distinct values.
+    batch = {(r.hour, r.event_type): r.events
+             for r in reports.hourly_events_by_type(events).collect()}
+    assert hourly and all(key in batch and n <= batch[key] for key, n in hourly.items())
+    sessions = stream_queries.customer_sessions_stream(spark, sf001).collect()
+    assert sessions and all(r.first_event <= r.last_event and r.events >= 1 for r in sessions)
