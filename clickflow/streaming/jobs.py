@@ -65,7 +65,8 @@ def _batch_writer(sink: str, fmt: str = "parquet"):
 
 
 def replay_from_time(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     start: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                     start: str,
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Replay a topic from message time ``start`` on: every (partition,
     offset) once, all columns unchanged, headers included."""
     stream = (topic_stream(spark, source)
@@ -104,7 +105,8 @@ def enriched(stream: DataFrame, raw: Resolved, latest: Resolved) -> DataFrame:
 
 def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
                   checkpoint: str, raw: Resolved, latest: Resolved,
-                  latest_topic: str = S.LATEST_SUBJECT, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                  latest_topic: str = S.LATEST_SUBJECT,
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stream the raw topic into the enriched topic folder (keyless, no
     headers), quarantining undecodable or uncorrelated messages."""
     stream = enriched(topic_stream(spark, source), raw, latest)
@@ -145,7 +147,8 @@ def unique_users_updates(stream: DataFrame, latest: Resolved) -> DataFrame:
 
 
 def unique_users_stream(spark: SparkSession, source: str, sink: str, archive: str | None,
-                        checkpoint: str, latest: Resolved, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                        checkpoint: str, latest: Resolved,
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Publish every change of the daily count as a keyed JSON message
     (key = day, value = {"TIMESTAMP": day, "UNIQUE_USERS": n}); optionally
     archive the updates as JSON under their day folder, hour 00."""
@@ -195,7 +198,8 @@ def latest_event_stream(spark: SparkSession, source: str, latest: Resolved) -> D
 
 
 def dedup_event_ids_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           latest: Resolved, keep: str = "1 hour", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                           latest: Resolved, keep: str = "1 hour",
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Drop repeated enriched events by (correlation id, event id), keeping
     dedup state for ``keep`` of message time."""
     events = (latest_event_stream(spark, source, latest)
@@ -207,7 +211,8 @@ def dedup_event_ids_stream(spark: SparkSession, source: str, sink: str, checkpoi
 
 
 def hourly_types_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        latest: Resolved, watermark: str = "2 hours", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                        latest: Resolved, watermark: str = "2 hours",
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Events per one-hour event-time window and normalised type; a window
     is emitted once the watermark passes its end."""
     events = (latest_event_stream(spark, source, latest)
@@ -226,7 +231,8 @@ def hourly_types_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     latest: Resolved, gap: str = "30 minutes",
-                    watermark: str = "2 hours", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                    watermark: str = "2 hours",
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Customer sessions with an inactivity gap, closed and emitted when the
     event-time watermark passes their end."""
     events = (latest_event_stream(spark, source, latest)
@@ -250,7 +256,8 @@ def sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def ingest_stream(spark: SparkSession, landing: str, raw_topic: str, invalid_topic: str,
-                  status_path: str, checkpoint: str, raw: Resolved, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                  status_path: str, checkpoint: str, raw: Resolved,
+        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Ingest request bodies as they land: each micro-batch writes its raw
     messages, dead letters and status rows (see
     ``pipeline.write_ingest_batch``)."""

@@ -53,3 +53,39 @@ def test_ingest_stream_matches_batch(spark, sf001, scratch):
     cid = raw_msgs.select("request_id", headers.last_header(F.col("headers"),
                                                             S.CORRELATION_HEADER).alias("c"))
     assert cid.groupBy("request_id").agg(F.countDistinct("c").alias("n")).where("n != 1").count() == 0
+
+
+def test_dead_letter_revalidation_round_trip(spark, sf001):
+    from clickflow.plans import topic_queries
+    raw = Resolved(read_catalog(spark, sf001), S.RAW_SUBJECT)
+    out = topic_queries.dead_letter_revalidation(spark, sf001)
+    decode = avro.record_decoder(raw.writers, raw.newest)
+    back = out.select("partition", "offset", "value",
+                      decode(F.substring("value", 6, 1 << 30),
+                             F.lit(raw.newest_id).cast("long")).alias("e")).collect()
+    assert back
+    letters = {(r.partition, r.offset): r for r in
+               spark.read.parquet(f"{sf001}/invalid_messages.parquet").collect()}
+    import json
+    for row in back:
+        assert bytes(row.value)[:5] == bytes.fromhex(f"00{raw.newest_id:08x}")
+        payload = json.loads(bytes(letters[(row.partition, row.offset)].value).decode("utf-8"))
+        assert row.e.id == payload["id"] and row.e.event.ip == payload["event"]["ip"]
+
+
+def test_dead_letter_archive_by_processing_hour(spark, sf001, scratch):
+    from datetime import datetime
+    from clickflow.operators import archive
+    from clickflow.sources.tables import read_topic
+    clock = F.lit(datetime(2030, 1, 2, 3, 45)).cast("timestamp")
+    rows = archive.dead_letter_rows(read_topic(spark, sf001, "invalid_messages"), clock)
+    archive.write_json_archive(rows, f"{scratch}/invalid", max_records=7)
+    back = spark.read.json(f"{scratch}/invalid")
+    folders = {(str(r.year), str(r.month), str(r.day), str(r.hour))
+               for r in back.select("year", "month", "day", "hour").distinct().collect()}
+    assert folders == {("2030", "1", "2", "3")}
+    per_file = back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file <= 7
+    distinct = spark.read.parquet(f"{sf001}/invalid_messages.parquet") \
+        .select("partition", "offset").distinct().count()
+    assert back.count() == distinct
