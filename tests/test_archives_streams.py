@@ -162,3 +162,50 @@ def test_open_streams_are_consistent_with_batch(spark, sf001):
     assert hourly and all(key in batch and n <= batch[key] for key, n in hourly.items())
     sessions = stream_queries.customer_sessions_stream(spark, sf001).collect()
     assert sessions and all(r.first_event <= r.last_event and r.events >= 1 for r in sessions)
+
+
+def _latest_messages(spark, resolved, pairs, start_offset):
+    """Enriched messages for (day, customer) pairs, framed and encoded like
+    the enrichment job writes them (made up for the test)."""
+    from clickflow.functions import avro as A
+    rows = []
+    for i, (day, customer) in enumerate(pairs):
+        rows.append((start_offset + i, {
+            "id": start_offset + i, "type": "page_view",
+            "event": {"user_agent": "ua", "ip": "10.0.0.1", "customer_id": customer,
+                      "timestamp": f"{day}T10:00:00", "page": None, "query": None,
+                      "product": None, "referrer": None, "position": None, "session_id": None},
+            "metadata": {"correlation_id": "c", "timestamp": "2024-01-01 00:00:00",
+                         "schema_id": 1}}))
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("offset", T.LongType()),
+                           T.StructField("r", S.spark_type(resolved.newest))])
+    df = A.with_avro_value(spark.createDataFrame(rows, schema), F.col("r"), resolved.newest,
+                           "value", resolved.newest_id)
+    return df.select(F.lit(None).cast("binary").alias("key"), "value",
+                     F.lit("latest").alias("topic"), F.lit(0).alias("partition"), "offset",
+                     F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+                     F.lit(None).cast(S.HEADER_TYPE).alias("headers"))
+
+
+def test_unique_users_stream_batches_and_restart(spark, sf001, scratch):
+    latest = Resolved(read_catalog(spark, sf001), S.LATEST_SUBJECT)
+    batches = [[("2024-01-01", 1), ("2024-01-01", 1), ("2024-01-01", 2)],
+               [("2024-01-01", 2), ("2024-01-09", 1), ("2024-01-10", None)],
+               [("2024-01-01", 3), ("2024-01-09", 1)]]
+    expected = [{"2024-01-01": 2}, {"2024-01-01": 2, "2024-01-09": 1},
+                {"2024-01-01": 3, "2024-01-09": 1}]
+    topic, offset = f"{scratch}/topic", 0
+    for batch, counts in zip(batches, expected):
+        _latest_messages(spark, latest, batch, offset).coalesce(1).write.mode("append").parquet(topic)
+        offset += len(batch)
+        # Each batch runs as a fresh query on the same checkpoint: a restart.
+        jobs.run_available(jobs.unique_users_stream(spark, topic, f"{scratch}/updates", None,
+                                                    f"{scratch}/cp", latest))
+        current = {r.day: r.unique_users
+                   for r in jobs.current_counts(spark, f"{scratch}/updates").collect()}
+        assert current == counts
+    messages = spark.read.parquet(f"{scratch}/updates").where("day = '2024-01-01'")
+    values = sorted(json_row["UNIQUE_USERS"] for json_row in
+                    (__import__("json").loads(bytes(r.value).decode()) for r in messages.collect()))
+    assert values == sorted(values) and values[-1] == 3
