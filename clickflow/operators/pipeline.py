@@ -42,7 +42,7 @@ def write_ingest_batch(requests: DataFrame, raw: Resolved, raw_topic: str,
              .select("key", "value", "topic", now.alias("timestamp"), "headers",
                      "request_id", "pos")
              .write.mode("overwrite").parquet(_out(raw_topic, batch_id)))
-            (ingest.dead_letter_envelopes(routed, "web.clickstream.invalid.events")
+            (ingest.dead_letter_envelopes(routed, S.INVALID_TOPIC)
              .select("key", "value", "topic", now.alias("timestamp"), "headers",
                      "request_id", "pos")
              .write.mode("overwrite").parquet(_out(invalid_topic, batch_id)))
@@ -55,16 +55,21 @@ def write_ingest_batch(requests: DataFrame, raw: Resolved, raw_topic: str,
 
 
 def replay_event_files(lines: DataFrame, landing: str, quarantine: str,
-                       batch_id: int = 0) -> None:
+                       batch_id: int = 0, accepted: str | None = None) -> None:
     """Turn event-file lines into request bodies in a landing folder.
 
-    Rejected lines go to ``quarantine`` (file_name, line_no, line, reason);
-    accepted lines are packed into JSON array bodies of 1 to 10 consecutive
-    lines, written with their request number as ``request_id``."""
+    Rejected lines go to ``quarantine`` (file_name, line_no, line, reason),
+    beside the accepted lines (file_name, line_no, line, kind) when an
+    ``accepted`` folder is given; accepted lines are packed into JSON array
+    bodies of 1 to 10 consecutive lines, written with their request number as
+    ``request_id``."""
     classified = event_files.classify_lines(lines).persist()
     try:
         (event_files.malformed_lines(classified)
          .write.mode("overwrite").parquet(_out(quarantine, batch_id)))
+        if accepted is not None:
+            (event_files.accepted_lines(classified)
+             .write.mode("overwrite").parquet(_out(accepted, batch_id)))
         packed = event_files.pack_requests(event_files.accepted_lines(classified))
         (event_files.request_bodies(packed)
          .select(F.col("request_no").alias("request_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import registry
@@ -9,6 +11,8 @@ from clickflow.sources.catalog import latest_per_subject
 from clickflow.sources.tables import read_catalog
 from clickflow import schemas as S
 
+log = logging.getLogger(__name__)
+
 
 def latest_schema_per_subject(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's newest registered schema and its id."""
@@ -26,6 +30,8 @@ def schema_register(spark: SparkSession, folder: str, subject: str = S.RAW_SUBJE
     if candidate is None:
         candidate = registry.with_optional_field(catalog, subject, "referrer_campaign")
     result = registry.register(catalog, subject, candidate)
+    for problem in result.refused:
+        log.warning("schema for %s refused: %s", subject, problem)
     return result.catalog
 
 

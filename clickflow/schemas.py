@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 # Subjects of the schema catalog.
 RAW_SUBJECT = "web.clickstream.raw.events"
 LATEST_SUBJECT = "web.clickstream.latest.events"
+# Name of the dead-letter topic the ingest writes to.
+INVALID_TOPIC = "web.clickstream.invalid.events"
 
 # Header keys written by the ingest job.
 CORRELATION_HEADER = "X-Correlation-ID"

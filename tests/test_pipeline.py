@@ -14,14 +14,19 @@ from clickflow.sources.tables import read_catalog, read_event_lines, read_reques
 from clickflow.streaming import jobs
 
 
+def _count(spark, path):
+    return spark.read.parquet(path).count()
+
+
 def test_event_files_to_landing(spark, sf001, scratch):
     pipeline.replay_event_files(read_event_lines(spark, sf001), f"{scratch}/landing",
-                                f"{scratch}/quarantine")
+                                f"{scratch}/quarantine", accepted=f"{scratch}/accepted")
     bodies = spark.read.parquet(f"{scratch}/landing")
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     lines = read_event_lines(spark, sf001).count()
     accepted = ingest_queries.ndjson_scan(spark, sf001).count()
     assert quarantined + accepted == lines
+    assert _count(spark, f"{scratch}/accepted") == accepted
     sizes = bodies.select(F.json_array_length("body").alias("n")).collect()
     assert sum(r.n for r in sizes) == accepted and all(1 <= r.n <= 10 for r in sizes)
 
