@@ -62,10 +62,14 @@ def daily_unique_users_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_7d_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct known customers over the trailing seven event days (and on the
+    day alone), for each calendar day with events."""
     return uniques.rolling_unique_users(latest(spark, folder))
 
 
 def top_customers_by_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the most events and their share of all events, to
+    expose hot keys."""
     return reports.top_customers(latest(spark, folder))
 
 
@@ -79,58 +83,78 @@ def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC event hour and normalised event type."""
     return reports.hourly_events_by_type(latest(spark, folder))
 
 
 def top_pages_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed pages of each event day."""
     return reports.top_pages_daily(latest(spark, folder))
 
 
 def top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent normalised search terms of each event day."""
     return reports.top_search_terms(latest(spark, folder))
 
 
 def position_click_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks by list position, with their share and distinct products."""
     return reports.position_click_counts(latest(spark, folder))
 
 
 def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day, known customers who viewed, added to cart, ordered, and
+    viewed and ordered."""
     return reports.conversion_funnel_daily(latest(spark, folder))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Known customers grouped by first active day, with how many are active on
+    each later day."""
     return reports.retention_cohorts(latest(spark, folder))
 
 
 def customer_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, distinct event types and distinct requests per known customer and
+    event day."""
     return reports.customer_daily_activity(latest(spark, folder))
 
 
 def synthetic_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of events per event day sent by crawlers and monitors, judged by
+    user agent."""
     return reports.synthetic_traffic_share(latest(spark, folder))
 
 
 def distinct_ips_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct client addresses and user agents per known customer, to spot
+    shared or automated accounts."""
     return reports.distinct_ips_per_customer(latest(spark, folder))
 
 
 def event_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """How event type spellings collapse after normalisation, with event counts."""
     return reports.event_type_variants(latest(spark, folder))
 
 
 def timestamp_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Event timestamp texts classified by shape, to size parsing problems."""
     return reports.timestamp_format_audit(latest(spark, folder))
 
 
 def referrer_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct customers per referring host and event day."""
     return reports.referrer_domains(latest(spark, folder))
 
 
 def high_rate_customers(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """Known customers with more than ``limit`` events in one UTC event hour."""
     return reports.high_rate_customers(latest(spark, folder), limit)
 
 
 def request_identity_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymous events given the one customer id the rest of their request
+    carries, if any."""
     return reports.request_identity_fill(latest(spark, folder))
 
 
