@@ -321,16 +321,6 @@ def generated_decoder(writer: dict, reader: dict):
     return scope["decode"]
 
 
-def decode_body(body: bytes, decoder) -> dict | None:
-    """Decode one body with a compiled decoder; None unless it is exactly one
-    record."""
-    try:
-        value, pos = decoder(body, 0)
-    except (BadBody, IndexError):
-        return None
-    return value if pos == len(body) else None
-
-
 def arrow_type(avro_type: Any) -> pa.DataType:
     inner, _, _ = S.unwrap(avro_type)
     if isinstance(inner, dict):

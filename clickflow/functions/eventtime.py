@@ -48,14 +48,6 @@ def event_time(ts_text: Column) -> Column:
     return F.when(matched, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
 
 
-def hour_parts(ts: Column) -> list[Column]:
-    """Zero-padded UTC year, month, day and hour text of a timestamp."""
-    return [F.date_format(ts, "yyyy").alias("year"),
-            F.date_format(ts, "MM").alias("month"),
-            F.date_format(ts, "dd").alias("day"),
-            F.date_format(ts, "HH").alias("hour")]
-
-
 def timestamp_text(ts: Column) -> Column:
     """UTC text ``yyyy-MM-dd HH:mm:ss`` plus the fraction with trailing zeros
     cut (none when zero) - how a timestamp prints as a string."""

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions import avro, frames, headers
-from clickflow.schemas import CORRELATION_HEADER
+from clickflow.functions import avro, frames
 from clickflow.sources.catalog import Resolved
 from clickflow.sources.tables import spread
 
@@ -21,11 +20,6 @@ def distinct_offsets(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["partition", "offset"])
 
 
-def distinct_values(messages: DataFrame) -> DataFrame:
-    """One row per distinct value bytes (re-emitted copies count once)."""
-    return messages.dropDuplicates(["value"])
-
-
 def decode(messages: DataFrame, resolved: Resolved) -> DataFrame:
     """Add ``status`` and ``record`` to a frame of messages.
 
@@ -100,8 +94,3 @@ def raw_events(messages: DataFrame, resolved: Resolved, *, keep_bad: bool = Fals
         "partition", "offset", F.col("timestamp").alias("message_time"), "status",
         *event_columns(), "writer_schema_id", *extra)
     return distinct_offsets(flat)
-
-
-def correlation(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(
-        "correlation_id", headers.last_header(F.col("headers"), CORRELATION_HEADER))

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
-from clickflow.functions import eventtime, frames, headers, validation
+from clickflow.functions import avro, eventtime, frames, headers, validation
 from clickflow.functions.strict_json import strict_json
 from clickflow.operators import decode as D
-from clickflow.operators import ingest
-from clickflow.functions import avro
+from clickflow.operators import ingest, uniques
 from clickflow.sources.catalog import Resolved
 from clickflow.sources.tables import read_catalog, read_topic
 
@@ -70,7 +69,6 @@ def raw_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     a replay check of the streaming count."""
     events = D.raw_events(read_topic(spark, folder, "raw_messages"), _raw(spark, folder),
                           extra=())
-    from clickflow.operators import uniques
     return uniques.daily_unique_users(events)
 
 

@@ -134,14 +134,3 @@ def spark_type(avro_type: Any) -> T.DataType:
             T.StructField(f["name"], spark_type(f["type"]), True)
             for f in inner["fields"]])
     return _PRIMITIVES[inner]
-
-
-def record_fields(schema: dict) -> list[dict]:
-    return list(schema["fields"])
-
-
-def field_type(schema: dict, name: str) -> Any:
-    for field in schema["fields"]:
-        if field["name"] == name:
-            return field["type"]
-    raise KeyError(name)
