@@ -49,11 +49,16 @@ def elements(requests: DataFrame, schema: dict = RAW_V1) -> DataFrame:
     Columns: the request columns, ``pos`` (0-based), ``element`` (canonical
     JSON text), ``v`` (the element as a variant), ``error`` (null when valid),
     ``valid``."""
+    # Each element is parsed into a variant inside the explode, so the variant
+    # is an output of the explode itself: a later filter on the verdict is
+    # then evaluated over it rather than copied below it with the parse.
+    parsed = F.transform("elements", lambda e: F.struct(e.alias("element"),
+                                                        F.try_parse_json(e).alias("v")))
     exploded = (with_elements(requests)
-                .select("*", F.posexplode("elements").alias("pos", "element"))
+                .select("*", F.posexplode(parsed).alias("pos", "item"))
                 .drop("elements")
-                .withColumn("pos", F.col("pos").cast("int"))
-                .withColumn("v", F.try_parse_json("element")))
+                .select("*", F.col("pos").cast("int").alias("_pos"), "item.element", "item.v")
+                .drop("item", "pos").withColumnRenamed("_pos", "pos"))
     return (validation.with_error(exploded, "v", schema)
             .withColumn("valid", F.col("error").isNull()))
 
