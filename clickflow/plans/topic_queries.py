@@ -87,9 +87,15 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     more than one offset of a partition."""
     msgs = D.distinct_offsets(read_topic(spark, folder, "raw_messages")
                               .select("partition", "offset", "value", "headers"))
+    # Values and header lists are compared through SHA-256 digests (of the
+    # bytes, and of the headers as JSON with base64 values, which keeps order,
+    # repeats and null apart from empty), so the exchange carries digests
+    # instead of message bodies.
+    header_text = F.to_json(F.col("headers"))
     groups = (msgs.where(F.col("value").isNotNull())
-              .groupBy("partition", F.xxhash64("value", "headers").alias("h"),
-                       "value", "headers")
+              .groupBy("partition", F.sha2("value", 256).alias("value_digest"),
+                       F.sha2(F.coalesce(header_text, F.lit("null")), 256)
+                       .alias("headers_digest"))
               .agg(F.min("offset").alias("first_offset"),
                    F.max("offset").alias("last_offset"),
                    F.count(F.lit(1)).alias("copies")))
