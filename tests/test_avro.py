@@ -12,7 +12,7 @@ from clickflow.functions import avro
 
 RAW = S.parse_schema(S.RAW_EVENT_SCHEMA_V1)
 
-# Bytes of one event record, as the reference Avro implementation writes it.
+# Bytes of one event record, as the Avro Java library writes it.
 GOLDEN = ("800112706167655F766965770475611031302E302E302E3102F81534323032342D30312D3031"
           "5430303A30303A30372E313739353735000204C3A900000201")
 
