@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -84,3 +85,38 @@ def test_decoder_projects_onto_newer_schema(spark):
     decode = avro.record_decoder({1: S.RAW_EVENT_SCHEMA_V1}, newer)
     row = df.select(decode(F.col("b"), F.lit(1).cast("long")).alias("d")).first().d
     assert row.event.session_id is None and row.event.customer_id == 1404
+
+
+def test_frame_and_body_statuses(spark):
+    from clickflow.operators import decode as D
+    from clickflow.sources.catalog import Resolved
+    from clickflow.streaming import jobs
+    good = bytes.fromhex("0000000001" + GOLDEN)
+    # Messages made up for the test: one sound frame and one of each fault.
+    cases = [(good, "ok"), (None, "null_value"), (good[:4], "short"),
+             (b"\x01" + good[1:], "bad_magic"), (bytes.fromhex("0000000009") + good[5:],
+                                                 "unknown_schema"),
+             (good[:-3], "bad_body"), (good + b"\x00", "bad_body")]
+    catalog = spark.createDataFrame([(1, S.RAW_SUBJECT, 1, S.RAW_EVENT_SCHEMA_V1)],
+                                    "schema_id long, subject string, version int, schema_json string")
+    resolved = Resolved(catalog, S.RAW_SUBJECT)
+    headers = [("X-Correlation-ID", b"c1")]
+    rows = [(v, 0, i, headers) for i, (v, _) in enumerate(cases)]
+    rows.append((good, 0, len(cases), []))
+    df = spark.createDataFrame(
+        rows, "value binary, partition int, offset long, headers array<struct<key:string,value:binary>>"
+    ).withColumn("timestamp", F.to_timestamp(F.lit("2026-03-02 10:00:00")))
+    got = {r.offset: r.status for r in D.decode(df, resolved).collect()}
+    assert [got[i] for i in range(len(cases))] == [s for _, s in cases]
+    latest_schema = json.loads(S.RAW_EVENT_SCHEMA_V1)
+    latest_schema["fields"].append({"name": "metadata", "type": {
+        "type": "record", "name": "Lineage", "fields": [
+            {"name": "correlation_id", "type": "string"}, {"name": "timestamp", "type": "string"},
+            {"name": "schema_id", "type": "long"}]}})
+    latest_catalog = spark.createDataFrame(
+        [(2, S.LATEST_SUBJECT, 1, json.dumps(latest_schema))],
+        "schema_id long, subject string, version int, schema_json string")
+    enriched = jobs.enriched(df, resolved, Resolved(latest_catalog, S.LATEST_SUBJECT))
+    reasons = {r.offset: r.reason for r in enriched.collect()}
+    assert reasons[0] is None and reasons[len(cases)] == "no_correlation_id"
+    assert [reasons[i] for i in range(1, len(cases))] == [s for _, s in cases[1:]]
