@@ -1 +1,2 @@
-
+"""One function per named query, each taking ``(spark, folder)`` and
+returning a DataFrame."""
