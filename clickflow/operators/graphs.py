@@ -1,10 +1,10 @@
 """Graph jobs as iterated DataFrame joins: PageRank over page moves and
-connected components of customers linked by shared addresses.
+connected components.
 
 Each iteration is one or two joins and aggregations keyed by node; the
-driver only loops and reads one convergence number per round.  Lineage is cut
-every few rounds with a reliable ``checkpoint()`` in the cluster's shared
-checkpoint folder, so a lost executor recomputes at most a few rounds.
+driver only loops and reads one number per round.  Every round ends in a
+reliable ``checkpoint()`` in the cluster's shared checkpoint folder, so plans
+stay short and a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank.  ``edges`` has (src, dst, weight).
 
     r(q) = (1-d)/N + d * (sum over p->q of r(p) * w(p,q) / out(p) + dangling/N),
     where dangling is the total rank of nodes without out-edges.  Iterates
-    until the L1 change of a round is below ``tol``.  Returns (page, rank)."""
+    until the L1 change of a round is below ``tol``; each round shrinks the
+    change by the damping factor, so this point is always reached.  Returns
+    (page, rank)."""
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = _cut(edges.join(out, "src").select(
@@ -39,50 +40,82 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank"))
-    for i in range(max_rounds):
-        dangling = (ranks.join(nodes.where(~F.col("has_out")), "page")
-                    .select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
-        contrib = (links.join(ranks.withColumnRenamed("page", "src"), "src")
+    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank"), "has_out",
+                         F.lit(None).cast("double").alias("old"))
+    while True:
+        dangling, delta = ranks.agg(
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            F.sum(F.abs(F.col("rank") - F.col("old")))).first()
+        if delta is not None and delta < tol:
+            return ranks.select("page", "rank")
+        contrib = (links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("page"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = (nodes.join(contrib, "page", "left")
-               .select("page", (F.lit((1 - damping) / n)
-                                + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
-                       .alias("rank")))
-        if (i + 1) % check_every == 0:
-            new = _cut(new, spark)
-            delta = (new.join(ranks.withColumnRenamed("rank", "old"), "page")
-                     .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+        ranks = _cut(ranks.join(contrib, "page", "left").select(
+            "page", (F.lit((1 - damping) / n)
+                     + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("rank"),
+            "has_out", F.col("rank").alias("old")), spark)
+
+
+def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph: one row (node, component)
+    per node that has an edge to another node; ``component`` is the smallest
+    node of the component.
+
+    Every round merges each node into the neighbour that comes first in a
+    random order, new in each round, and keeps only the edges between merged
+    nodes.  The number of nodes left falls by a constant factor per round
+    whatever the shape of the graph, so long chains need few rounds and all
+    rounds together cost little more than the first.  The merges are then
+    followed backwards to label every node.  Both sides of each join are plain
+    scans, so adaptive execution can split a node with very many edges."""
+    spark = edges.sparkSession
+    ends = [F.col(a).alias("u"), F.col(b).alias("v")]
+
+    def undirected(pairs: DataFrame) -> DataFrame:
+        return _cut(pairs.where(F.col("u") != F.col("v"))
+                    .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                    .distinct(), spark)
+
+    links, merges = undirected(edges.select(*ends)), []
+    while not links.isEmpty():
+        turn = F.lit(len(merges))
+
+        def order(node):
+            return F.struct(F.xxhash64(node, turn).alias("r"), F.col(node).alias("n"))
+
+        both = links.union(links.select("v", "u"))
+        merge = _cut(both.groupBy("u").agg(F.min(order("v")).alias("first"))
+                     .select("u", F.least("first", order("u"))["n"].alias("to")), spark)
+        merges.append(merge)
+        left = merge.select("u", F.col("to").alias("u_to"))
+        right = merge.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
+        links = undirected(links.join(left, "u").join(right, "v")
+                           .select(F.col("u_to").alias("u"), F.col("v_to").alias("v")))
+    if not merges:
+        return links.select(F.col("u").alias("node"), F.col("u").alias("component"))
+    labels = merges.pop()
+    while merges:
+        later = labels.select(F.col("u").alias("to"), F.col("to").alias("end"))
+        labels = _cut(merges.pop().join(later, "to", "left")
+                      .select("u", F.coalesce("end", "to").alias("to")), spark)
+    smallest = _cut(labels.groupBy("to").agg(F.min("u").alias("component")), spark)
+    return labels.join(smallest, "to").select(
+        F.col("u").alias("node"), F.least("component", "to").alias("component"))
 
 
 def connected_components(links: DataFrame, node: str = "customer_id",
-                         via: str = "address", max_rounds: int = 100) -> DataFrame:
+                         via: str = "address") -> DataFrame:
     """Components of nodes linked through shared ``via`` values.  ``links``
-    has one row per (node, via) pair.  Each node is labelled with the
-    smallest node id of its component by min-label propagation through the
-    ``via`` values.  Returns (node, component, size)."""
+    has one row per (node, via) pair.  Every node is linked to the smallest
+    node of each of its ``via`` values.  Returns (node, component, size);
+    ``component`` is the smallest node id of the component."""
     spark = links.sparkSession
     pairs = _cut(links.select(node, via).distinct(), spark)
-    labels = pairs.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
-        via_label = (pairs.join(labels, node).groupBy(via)
-                     .agg(F.min("label").alias("vl")))
-        new = (pairs.join(via_label, via).groupBy(node).agg(F.min("vl").alias("nl"))
-               .join(labels, node)
-               .select(node, F.least("label", "nl").alias("label")))
-        new = _cut(new, spark)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
-                   .where(F.col("label") != F.col("old")).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        node, F.col("label").alias("component"), "size")
+    first = _cut(pairs.groupBy(via).agg(F.min(node).alias("first")), spark)
+    found = component_labels(pairs.join(first, via), node, "first")
+    labels = _cut(pairs.select(node).distinct()
+                  .join(found.withColumnRenamed("node", node), node, "left")
+                  .select(node, F.coalesce("component", node).alias("component")), spark)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(node, "component", "size")
