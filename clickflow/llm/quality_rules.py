@@ -22,7 +22,7 @@ CELLS = 1 << 16
 #: Trusted documents that the target model is counted on, at most.
 TRUSTED_SAMPLE = 20_000
 #: Smallest mean log-ratio of a document that is kept.
-THRESHOLD = -0.2
+THRESHOLD = -0.3
 
 
 def ngram_cells(text: Column, cells: int = CELLS) -> Column:

@@ -14,8 +14,9 @@ from array import array
 from functools import lru_cache
 
 PIECE = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
-#: A white space before a space or line feed: only PIECE can cut such a text.
-ODD_SPACE = re.compile(r"\s[ \n]|^[ \n]")
+#: White space other than spaces and line feeds.
+RARE_SPACE = re.compile(
+    "[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Pieces kept in memory; beyond that, the store starts anew.
 KNOWN_PIECES = 600_000
 
@@ -36,6 +37,12 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def _plain(text: str) -> bool:
+    """Whether every space and line feed stands alone and follows a word."""
+    return not ("  " in text or " \n" in text or "\n\n" in text or "\n " in text
+                or text[:1] in (" ", "\n") or RARE_SPACE.search(text))
+
+
 class PieceEncoder:
     """Ids of texts, as 32-bit numbers in bytes."""
 
@@ -44,35 +51,33 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # by the word alone, for " " + word
 
-    def _learn(self, known: dict[str, bytes], pieces, before: str = "") -> None:
-        """Encode the pieces that are not known yet."""
-        new = list(set(pieces).difference(known))
+    def _learn(self, known: dict[str, bytes], pieces: list[str], whole: list[str]) -> None:
+        """Encode the pieces that are not known yet; ``whole`` has them in full."""
+        new = {piece: text for piece, text in zip(pieces, whole) if piece not in known}
         if len(self.known) + len(self.spaced) + len(new) > KNOWN_PIECES:
             known.clear()
-            new = list(set(pieces))
+            new = dict(zip(pieces, whole))
+        names, texts = list(new), list(new.values())
         for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([before + piece for piece in part],
+            found = self.tokenizer.encode_batch_fast(texts[start:start + 10_000],
                                                      add_special_tokens=False)
-            for piece, encoding in zip(part, found):
+            for piece, encoding in zip(names[start:start + 10_000], found):
                 known[piece] = array("I", encoding.ids).tobytes()
 
-    def _ids(self, known: dict[str, bytes], pieces, before: str = "") -> bytes:
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            self._learn(known, pieces, before)
-            return b"".join(map(known.__getitem__, pieces))
-
     def encode(self, text: str) -> bytes:
-        if ODD_SPACE.search(text):
-            return self._ids(self.known, PIECE.findall(text))
-        ids, line_feed = [], ""
-        for line in text.split("\n"):
-            first, *words = line.split(" ")
-            ids += (self._ids(self.known, [line_feed + first]), self._ids(self.spaced, words, " "))
-            line_feed = "\n"
-        return b"".join(ids)
+        if not text:
+            return b""
+        if _plain(text):
+            first, *words = text.replace("\n", " \n").split(" ")
+            try:
+                return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
+            except KeyError:
+                self._learn(self.known, [first], [first])
+                self._learn(self.spaced, words, [w if w[:1] == "\n" else " " + w for w in words])
+                return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
+        pieces = PIECE.findall(text)
+        self._learn(self.known, pieces, pieces)
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
