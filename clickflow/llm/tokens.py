@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -48,15 +49,11 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # by the word alone, for " " + word
 
-    def _learn(self, known: dict[str, bytes], pieces: list[str], whole: list[str]) -> None:
-        """Encode the pieces that are not known yet; ``whole`` has them in full."""
-        new = {piece: text for piece, text in zip(pieces, whole) if piece not in known}
-        if len(self.known) + len(self.spaced) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = dict(zip(pieces, whole))
+    def _encode_new(self, known: dict[str, bytes], new: dict[str, str]) -> None:
         names, texts = list(new), list(new.values())
         for start in range(0, len(new), 10_000):
             found = self.tokenizer.encode_batch_fast(texts[start:start + 10_000],
@@ -64,10 +61,35 @@ class PieceEncoder:
             for piece, encoding in zip(names[start:start + 10_000], found):
                 known[piece] = array("I", encoding.ids).tobytes()
 
+    def _learn(self, known: dict[str, bytes], pieces: list[str], whole: list[str],
+               split: bool = True) -> None:
+        """Encode the pieces that are not known yet; ``whole`` has them in full.
+        With ``split``, punctuation after a word is encoded on its own."""
+        new = {piece: text for piece, text in zip(pieces, whole) if piece not in known}
+        if len(self.known) + len(self.spaced) + len(new) > KNOWN_PIECES:
+            known.clear()
+            new = dict(zip(pieces, whole))
+        ended = {}
+        for piece in list(new) if split else []:
+            stem = piece.rstrip(string.punctuation)
+            # A mark that normalising splits off its letter would join the end.
+            last = stem[-1:].lower()[-1:]
+            if last.isalnum() and stem[-1] < "\u0250" and len(stem) < len(piece):
+                end = piece[len(stem):]
+                ended[piece] = stem, end
+                text = new.pop(piece)
+                if stem not in known:
+                    new[stem] = text[:-len(end)]
+                if end not in self.known:
+                    self._encode_new(self.known, {end: end})
+        self._encode_new(known, new)
+        for piece, (stem, end) in ended.items():
+            known[piece] = known[stem] + self.known[end]
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if _plain(text):
+        if _plain(text) and not any(token in text for token in self.special):
             first, *words = text.replace("\n", " \n").split(" ")
             try:
                 return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
@@ -76,7 +98,7 @@ class PieceEncoder:
                 self._learn(self.spaced, words, [w if w[:1] == "\n" else " " + w for w in words])
                 return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
         pieces = PIECE.findall(text)
-        self._learn(self.known, pieces, pieces)
+        self._learn(self.known, pieces, pieces, split=False)
         return b"".join(map(self.known.__getitem__, pieces))
 
 
