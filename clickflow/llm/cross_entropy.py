@@ -28,6 +28,8 @@ from clickflow.session import checkpoint_root
 VOCABULARY = 1 << 16
 #: Most frequent words whose pairs are counted in a table of fixed size.
 FREQUENT = 1024
+#: Rows whose pairs are sent together; a place and a flag fit into 16 bits.
+BLOCK_ROWS = 1 << 12
 #: Smoothing: occurrences added to every pair.
 ADDED = 0.5
 
@@ -54,6 +56,13 @@ def log_odds(target: np.ndarray, every: np.ndarray, own: np.ndarray, in_target:
     return np.log(((every - own) * scale + added) / (target - own * in_target + added))
 
 
+def _blocks(batches):
+    """The batches, in parts of at most BLOCK_ROWS rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield batch.slice(start, BLOCK_ROWS)
+
+
 def _unpack(batch: pa.RecordBatch):
     """Row numbers, target flags, places of the rows, and all ids of a batch."""
     lists = batch["ids"].to_pylist()
@@ -140,10 +149,16 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
         first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (keys[1:] != keys[:-1])))
         return place[first], keys[first], np.diff(np.append(first, len(keys)))
 
+    def message(block: int, bucket: int, *arrays: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([bucket], pa.int32())]
+            + [pa.array([x.tobytes()], pa.binary()) for x in arrays], list("kpabcd"))
+
     def score_frequent(batches):
-        """Sums over counts at hand, and the other pairs packed by bucket."""
+        """Sums over counts at hand, and the other pairs packed by bucket.  Row
+        numbers of a block follow each other, so a pair carries its place."""
         word_target, word_every, rank, key, pair_target, pair_every = shared.value
-        for batch in batches:
+        for batch in _blocks(batches):
             row, target, place, ids = _unpack(batch)
             place2, keys = _pairs(place, ids)
             if not len(keys):
@@ -160,57 +175,64 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
                 odds = log_odds(pair_target[found], pair_every[found], own[near],
                                 target[at[near]], scale, added)
                 sums += np.bincount(at[near], odds * own[near], len(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in
-                                                (row, sums, target, target[:0])], names)
+            block = int(row[0])
+            yield message(block, -1, np.arange(len(row), dtype="<u2"), sums, *[sums[:0]] * 2)
             at, keys, own = at[~near], keys[~near].astype("<u4"), own[~near].astype("<u4")
+            docs_here = (at * 2 + target[at]).astype("<u2")
             bucket = (keys * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(buckets)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for k in np.flatnonzero(np.diff(edges)).tolist():
                 part = order[edges[k]:edges[k + 1]]
-                docs_here, sizes = np.unique(at[part], return_counts=True)
                 many = np.flatnonzero(own[part] > 1)
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32())] + [
-                    pa.array([x.tobytes()], pa.binary()) for x in (
-                        np.stack([row[docs_here] * 2 + target[docs_here], sizes]).astype("<i8"),
-                        keys[part], many.astype("<u4"), own[part][many])], names)
-
-    names = ["bucket", "a", "b", "c", "d"]
-    packed = rows.select("row", "ids", "target").mapInArrow(
-        score_frequent, "bucket int, a binary, b binary, c binary, d binary").checkpoint()
-
-    def local_sums(batches):
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(a, np.int64)), pa.array(np.frombuffer(b))],
-                    ["row", "odds"])
+                yield message(block, k, docs_here[part], keys[part], many.astype("<u4"),
+                              own[part][many])
 
     def score_rest(batches):
-        """All occurrences of each pair of some buckets: sums by document."""
-        docs_here, keys, own = [], [], []
+        """All occurrences of each pair of a bucket: sums by block and place."""
+        blocks, places, keys, own = [], [], [], []
         for batch in batches:
-            for a, b, c, d in zip(*[batch[n].to_pylist() for n in names[1:]]):
-                doc, sizes = np.frombuffer(a, "<i8").reshape(2, -1)
-                docs_here.append(np.repeat(doc, sizes))
+            for k, a, b, c, d in zip(*[batch[n].to_pylist() for n in "kabcd"]):
+                blocks.append(k)
+                places.append(np.frombuffer(a, "<u2"))
                 keys.append(np.frombuffer(b, "<u4"))
                 own.append(np.ones(len(keys[-1]), np.int32))
                 own[-1][np.frombuffer(c, "<u4")] = np.frombuffer(d, "<u4")
         if not keys:
             return
-        doc, own = np.concatenate(docs_here), np.concatenate(own)
+        sizes = [len(x) for x in keys]
+        places, own = np.concatenate(places), np.concatenate(own)
+        chosen = places & 1
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        every, chosen = np.bincount(at, own), np.bincount(at, own * (doc & 1))
-        odds = log_odds(chosen[at], every[at], own, doc & 1, scale, added) * own
-        row, at = np.unique(doc >> 1, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, odds))],
-                                         ["row", "odds"])
-
-    sums = (packed.where("bucket < 0").select("a", "b").mapInArrow(local_sums, "row long, odds double")
-            .union(packed.where("bucket >= 0").repartition(buckets, "bucket")
-                   .mapInArrow(score_rest, "row long, odds double"))
-            .groupBy("row").agg(F.sum("odds").alias("odds")))
+        odds = own * log_odds(np.bincount(at, own * chosen)[at], np.bincount(at, own)[at], own,
+                              chosen, scale, added)
+        for k, end, size in zip(blocks, np.cumsum(sizes).tolist(), sizes):
+            place, at = np.unique(places[end - size:end] >> 1, return_inverse=True)
+            sums = np.bincount(at, odds[end - size:end])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k]), pa.array([place.astype("<u2").tobytes()], pa.binary()),
+                 pa.array([sums.astype("<f4").tobytes()], pa.binary())], list("kab"))
+
+    def add_up(batches):
+        """Sums of all buckets for the rows of each block."""
+        total: dict[int, np.ndarray] = {}
+        size: dict[int, int] = {}
+        for batch in batches:
+            for k, a, b in zip(*[batch[n].to_pylist() for n in "kab"]):
+                place = np.frombuffer(a, "<u2")
+                sums = total.setdefault(k, np.zeros(BLOCK_ROWS))
+                size[k] = max(size.get(k, 0), int(place[-1]) + 1)
+                sums[place] += np.frombuffer(b, f"<f{len(b) // max(1, len(place))}")
+        for k, sums in total.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(k, k + size[k])), pa.array(sums[:size[k]])], ["row", "odds"])
+
+    packed = (rows.select("row", "ids", "target").mapInArrow(
+        score_frequent, "k long, p int, a binary, b binary, c binary, d binary").checkpoint())
+    rest = (packed.where("p >= 0").repartitionById(buckets, F.col("p"))
+            .mapInArrow(score_rest, "k long, a binary, b binary"))
+    sums = (packed.where("p < 0").select("k", "a", "b").union(rest).repartition("k")
+            .mapInArrow(add_up, "row long, odds double"))
     n = (F.octet_length("ids") / 2 - 1).cast("long")
     return rows.select("row", "doc_id", n.alias("n_words")).join(sums, "row", "left").select(
         "doc_id", "n_words", (F.col("odds") / F.nullif("n_words", F.lit(0))).alias("loss_difference"))
