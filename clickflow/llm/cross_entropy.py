@@ -116,7 +116,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
         known = encode.__dict__.setdefault("known", {})
         return pa.array([word_ids(t, known).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    chosen = target.select("doc_id").where("doc_id is not null").distinct()
+    # Dealt by id at every size, which also spreads a source of long texts.
+    chosen = target.select("doc_id").where("doc_id is not null").distinct().hint("merge")
     rows = (docs.select("doc_id", encode("text").alias("ids"))
             .join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids",

@@ -108,23 +108,11 @@ def verdict(text: Column, ratios: Column, threshold: float = THRESHOLD,
     """Struct of the measures, base_failed (under ten words, or over a fifth of
     the words in repeated windows), log_ratio (null if base_failed) and kept.
     A null text counts as an empty one and fails."""
-    def judged(m: Column) -> Column:
-        failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-        return let(F.when(~failed, score(text, ratios, cells)), lambda s: F.struct(
-            *[m[name].alias(name) for name in (
-                "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-            failed.alias("base_failed"),
-            F.coalesce(s >= F.lit(threshold), F.lit(False)).alias("kept"),
-            s.alias("log_ratio")))
-
-    return let(measures(text), judged)
-
-
-def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    def judged(docs: DataFrame, trusted: DataFrame, cells: int = CELLS) -> DataFrame:
     """``docs`` with all its columns and a struct column ``_quality``: the
     verdict on every row's text.  ``trusted`` holds the ids of documents known
-    to be good."""
-    ratios = log_ratios(docs, trusted)
+    to be good; their n-grams should outnumber the ``cells``."""
+    ratios = log_ratios(docs, trusted, cells)
     return docs.select("*", ratios.alias("_log_ratios")).select(
         *[docs[c] for c in docs.columns],
-        verdict(F.col("text"), F.col("_log_ratios")).alias("_quality"))
+        verdict(F.col("text"), F.col("_log_ratios"), cells=cells).alias("_quality"))
