@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO = (r"^(\d{4}-\d{2}-\d{2})"
-        r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$")
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
+        r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?\z")
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def day_key(ts_text: Column) -> Column:

@@ -24,6 +24,16 @@ def _out(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def with_offsets(messages: DataFrame, batch_id: int, first_partition: int = 0) -> DataFrame:
+    """Give each written message a topic place of its own: the writing task's
+    number as ``partition``, and an ``offset`` that counts on from batch to batch
+    (each batch has room for 2^33 messages of a task)."""
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return messages.select(
+        "*", (F.spark_partition_id() + first_partition).cast("int").alias("partition"),
+        (row + F.lit(batch_id << 33)).alias("offset"))
+
+
 def write_ingest_batch(requests: DataFrame, raw: Resolved, raw_topic: str,
                        invalid_topic: str, status_path: str, batch_id: int) -> None:
     """Ingest one batch of request bodies.
@@ -38,13 +48,13 @@ def write_ingest_batch(requests: DataFrame, raw: Resolved, raw_topic: str,
         routed = ingest.ingest(requests, raw.newest, raw.newest_id, rules=ingest.RAW_V1).persist()
         try:
             now = F.current_timestamp()
-            (ingest.raw_envelopes(routed, S.RAW_SUBJECT)
-             .select("key", "value", "topic", now.alias("timestamp"), "headers",
-                     "request_id", "pos")
+            (with_offsets(ingest.raw_envelopes(routed, S.RAW_SUBJECT), batch_id)
+             .select("key", "value", "topic", "partition", "offset", now.alias("timestamp"),
+                     F.lit(0).alias("timestampType"), "headers", "request_id", "pos")
              .write.mode("overwrite").parquet(_out(raw_topic, batch_id)))
-            (ingest.dead_letter_envelopes(routed, S.INVALID_TOPIC)
-             .select("key", "value", "topic", now.alias("timestamp"), "headers",
-                     "request_id", "pos")
+            (with_offsets(ingest.dead_letter_envelopes(routed, S.INVALID_TOPIC), batch_id)
+             .select("key", "value", "topic", "partition", "offset", now.alias("timestamp"),
+                     F.lit(0).alias("timestampType"), "headers", "request_id", "pos")
              .write.mode("overwrite").parquet(_out(invalid_topic, batch_id)))
         finally:
             routed.unpersist()
@@ -89,12 +99,19 @@ def write_quarantine(decoded: DataFrame, path: str, batch_id: int = 0) -> None:
      .write.mode("overwrite").parquet(_out(path, batch_id)))
 
 
+#: Topic partitions from here on belong to replayed dead letters.
+REPLAY_PARTITION = 1 << 20
+
+
 def republish(revalidated: DataFrame, raw_topic: str, batch_id: int) -> None:
-    """Append re-encoded dead letters to the raw topic with their correlation
-    header (the same shape the ingest writes)."""
-    (revalidated.select(
+    """Add re-encoded dead letters to the raw topic with their correlation
+    header (the same shape the ingest writes).  Replays have partitions of their
+    own and folders with negative batch ids, so they never replace a message
+    that the ingest wrote."""
+    messages = revalidated.select(
         F.lit(None).cast("binary").alias("key"), "value", F.lit(S.RAW_SUBJECT).alias("topic"),
-        F.current_timestamp().alias("timestamp"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
         headers.correlation_headers(F.col("correlation_id")).alias("headers"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-     .write.mode("overwrite").parquet(_out(raw_topic, batch_id)))
+    (with_offsets(messages, batch_id, REPLAY_PARTITION)
+     .write.mode("overwrite").parquet(_out(raw_topic, -1 - batch_id)))

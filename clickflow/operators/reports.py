@@ -138,13 +138,13 @@ def event_type_variants(events: DataFrame) -> DataFrame:
 
 # Shape families of timestamp text, tried in this order; d is an ASCII digit.
 TIMESTAMP_FAMILIES = [
-    ("iso_micro", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}$"),
-    ("iso_offset", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}:\d{2}$"),
-    ("iso_z", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"),
-    ("iso_seconds", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"),
-    ("space", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"),
-    ("date", r"^\d{4}-\d{2}-\d{2}$"),
-    ("digits", r"^\d+$"),
+    ("iso_micro", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\z"),
+    ("iso_offset", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}:\d{2}\z"),
+    ("iso_z", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"),
+    ("iso_seconds", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"),
+    ("space", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"),
+    ("date", r"^\d{4}-\d{2}-\d{2}\z"),
+    ("digits", r"^\d+\z"),
 ]
 
 

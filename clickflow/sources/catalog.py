@@ -2,9 +2,7 @@
 
 The catalog is resolved once, when a plan is built, the way a producer or
 consumer fetches its schemas at start-up.  It holds one row per registered
-schema version, so it is small by construction; ``schema_map`` still refuses a
-catalog beyond ``MAX_SCHEMAS`` rows rather than pull an unbounded table to the
-driver.
+schema version, so it does not grow with the messages.
 """
 
 from __future__ import annotations
@@ -14,8 +12,6 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 
-MAX_SCHEMAS = 10_000
-
 
 def latest_per_subject(catalog: DataFrame) -> DataFrame:
     """One row per subject: its greatest version with that version's id and
@@ -28,9 +24,7 @@ def latest_per_subject(catalog: DataFrame) -> DataFrame:
 def schema_map(catalog: DataFrame, subject: str) -> dict[int, str]:
     """``{schema_id: schema_json}`` for every version of ``subject``."""
     rows = (catalog.where(F.col("subject") == subject)
-            .select("schema_id", "schema_json").limit(MAX_SCHEMAS + 1).collect())
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"subject {subject} has more than {MAX_SCHEMAS} schemas")
+            .select("schema_id", "schema_json").collect())
     if not rows:
         raise ValueError(f"subject {subject} is not in the schema catalog")
     return {int(r.schema_id): r.schema_json for r in rows}

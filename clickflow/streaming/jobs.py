@@ -121,6 +121,7 @@ def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
             F.col("offset").alias("source_offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
             F.lit(None).cast(S.HEADER_TYPE).alias("headers"))
+        good = pipeline.with_offsets(good, batch_id)
         good.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         bad = batch.where(F.col("reason").isNotNull()).select(
             "partition", "offset", "timestamp", "value", "headers", "reason")

@@ -93,3 +93,9 @@ def test_event_lines(spark):
         assert [m[1] for m in members] == list(range(len(members)))
         assert [m[2] for m in members] == sorted(m[2] for m in members)
     assert len(packed) == 7
+
+
+def test_event_time_with_a_final_line_feed_is_not_a_time(spark):
+    from clickflow.functions import eventtime
+    texts = spark.createDataFrame([("2026-03-02\n",), ("2026-03-02T10:00:00Z\n",)], "t string")
+    assert all(r[0] is None for r in texts.select(eventtime.event_time(F.col("t"))).collect())

@@ -185,3 +185,19 @@ def test_session_flags(spark):
     got = sorted((r.customer_id, r.events, r.ordered)
                  for r in sessions.sessionize(df, flags=("ordered",)).collect())
     assert got == [(1, 1, False), (1, 2, True), (2, 2, False)]
+
+
+def test_a_long_chain_of_customers_is_one_component(spark):
+    from clickflow.operators.graphs import connected_components
+    links = spark.createDataFrame([(i, str(a)) for i in range(1, 151) for a in (i, i + 1)] + [(999, "z")],
+                                  "customer_id long, address string")
+    got = {r.customer_id: (r.component, r.size) for r in connected_components(links).collect()}
+    assert got == {**{i: (1, 150) for i in range(1, 151)}, 999: (999, 1)}
+
+
+def test_small_requests_get_numbers_of_their_own(spark):
+    from clickflow.operators.event_files import pack_requests
+    lines = spark.createDataFrame([("f", i, "1") for i in range(12_000)],
+                                  "file_name string, line_no long, line string")
+    sizes = pack_requests(lines, size=3).groupBy("request_no").count()
+    assert sizes.agg({"count": "max"}).first()[0] == 3

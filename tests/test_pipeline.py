@@ -94,3 +94,29 @@ def test_dead_letter_archive_by_processing_hour(spark, sf001, scratch):
     distinct = spark.read.parquet(f"{sf001}/invalid_messages.parquet") \
         .select("partition", "offset").distinct().count()
     assert back.count() == distinct
+
+
+def test_stages_read_the_topics_that_others_wrote(spark, sf001, scratch):
+    catalog = read_catalog(spark, sf001)
+    raw, latest = Resolved(catalog, S.RAW_SUBJECT), Resolved(catalog, S.LATEST_SUBJECT)
+    requests = read_requests(spark, sf001)
+    for batch_id, part in enumerate(requests.randomSplit([0.5, 0.5], seed=4)):
+        pipeline.write_ingest_batch(part, raw, f"{scratch}/raw", f"{scratch}/invalid",
+                                    f"{scratch}/status", batch_id)
+    messages = spark.read.parquet(f"{scratch}/raw")
+    valid = ingest_queries.conform_events(spark, sf001).count()
+    assert messages.select("partition", "offset").distinct().count() == messages.count() == valid
+    jobs.run_available(jobs.enrich_stream(spark, f"{scratch}/raw", f"{scratch}/latest",
+                                          f"{scratch}/bad", f"{scratch}/cp", raw, latest))
+    enriched = spark.read.parquet(f"{scratch}/latest")
+    assert enriched.select("partition", "offset").distinct().count() == enriched.count() == valid
+
+
+def test_a_replay_leaves_ingested_messages_alone(spark, scratch):
+    row = spark.createDataFrame([(b"x", "c", 0, 7)],
+                                "value binary, correlation_id string, partition int, offset long")
+    for _ in range(2):
+        pipeline.republish(row, f"{scratch}/raw", 0)
+    pipeline.with_offsets(row.drop("partition", "offset"), 0).write.parquet(f"{scratch}/raw/batch_id=0")
+    found = spark.read.parquet(f"{scratch}/raw")
+    assert found.count() == found.select("partition", "offset").distinct().count() == 2
