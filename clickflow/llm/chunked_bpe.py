@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def _plain_tokens(path: str):
     if tokenizer.decoder is not None:
         return None
     size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-    return [tokenizer.id_to_token(i) for i in range(size)]
+    return pa.array([tokenizer.id_to_token(i) for i in range(size)], pa.large_string())
 
 
 def encode_ids(text: Column, tokenizer: str) -> Column:
@@ -125,7 +126,8 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
             whole = load_tokenizer(tokenizer)
             return pa.array([None if x is None else whole.decode(x, skip_special_tokens=False)
                              for x in lists.to_pylist()], pa.string())
-        return pa.array([None if x is None else " ".join(map(tokens.__getitem__, x))
-                         for x in lists.to_pylist()], pa.string())
+        words = pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values),
+                                         mask=lists.is_null())
+        return pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
     return decode(ids)
