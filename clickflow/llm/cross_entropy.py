@@ -1,7 +1,7 @@
 """Cross-entropy difference of two bigram language models.
 
 The target model is counted on chosen documents, the background model on all;
-both share one vocabulary of hashed word ids and one smoothing, and the
+both share one vocabulary, all words of the corpus, and one smoothing, and the
 background counts are scaled to the target's size.  A document's score is the
 mean over its words of (target loss - background loss): the lower, the more it
 reads like the target.  A document's own words are taken out of the counts
@@ -9,14 +9,17 @@ first, so those that a model was counted on gain nothing from it.
 
     loss = -ln((c(v, w) + A) / (c(v) + A * V))
 
-Counts of single words, and of pairs of the most frequent words, have a fixed
-bound and are sent to every task.  All other pairs are dealt by their hash to
-tasks that hold every occurrence of a pair, packed into arrays, so the exchange
-carries a few bytes for a word and no frequent pair lands in one task.
+Words are told apart by 64-bit hashes, and pairs by a hash made of both.
+Counts of the most frequent words and of their pairs have a fixed bound and are
+sent to every task.  All other words and pairs are dealt by their hash to tasks
+that hold every occurrence of one, packed into arrays, so the exchange carries
+a few bytes for a word and no frequent pair lands in one task.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,20 +27,22 @@ from pyspark.sql import functions as F
 
 from clickflow.session import checkpoint_root
 
-#: Hashed word ids; id 0 begins every document.
-VOCABULARY = 1 << 16
-#: Most frequent words whose pairs are counted in a table of fixed size.
+#: Id of the beginning of every document: the hash of the empty word.
+BEGIN = 0xEF46DB3751D8E999
+#: Most frequent words, whose counts and pairs are kept in tables of fixed size.
 FREQUENT = 1024
-#: Rows whose pairs are sent together; a place and a flag fit into 16 bits.
+#: Rows whose words are sent together; a place and three flags fit into 16 bits.
 BLOCK_ROWS = 1 << 12
 #: Smoothing: occurrences added to every pair.
 ADDED = 0.5
+#: What a sent key stands for: a pair, a word before another, the last word.
+PAIR, BEFORE, LAST = range(3)
 
 
-def word_ids(text: str | None, known: dict[bytes, int]) -> np.ndarray:
+def word_ids(text: bytes, known: dict[bytes, int]) -> np.ndarray:
     """Ids of the words of a text, after the id of the beginning."""
-    from xxhash import xxh32_intdigest
-    words = (text or "").encode("utf-8").split()
+    from xxhash import xxh64_intdigest
+    words = text.split()
     try:
         ids = [known[w] for w in words]
     except KeyError:
@@ -45,13 +50,18 @@ def word_ids(text: str | None, known: dict[bytes, int]) -> np.ndarray:
             known.clear()
         for w in words:
             if w not in known:
-                known[w] = 1 + xxh32_intdigest(w) % (VOCABULARY - 1)
+                known[w] = xxh64_intdigest(w)
         ids = [known[w] for w in words]
-    return np.array([0, *ids], "<u2")
+    return np.array([BEGIN, *ids], np.uint64)
+
+
+def pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Ids of pairs of words."""
+    return (before ^ before >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + after
 
 
 def log_odds(target: np.ndarray, every: np.ndarray, own: np.ndarray, in_target: np.ndarray,
-             scale: float, added: float) -> np.ndarray:
+             scale: float, added: float | np.ndarray) -> np.ndarray:
     """ln of background over target count, without the document's own."""
     return np.log(((every - own) * scale + added) / (target - own * in_target + added))
 
@@ -63,43 +73,79 @@ def _blocks(batches):
             yield batch.slice(start, BLOCK_ROWS)
 
 
-def _unpack(batch: pa.RecordBatch):
+def _unpack(batch: pa.RecordBatch, known: dict[bytes, int]):
     """Row numbers, target flags, places of the rows, and all ids of a batch."""
-    lists = batch["ids"].to_pylist()
-    ids = np.frombuffer(b"".join(lists), "<u2").astype(np.int64)
-    place = np.repeat(np.arange(len(lists)), [len(x) // 2 for x in lists])
+    lists = [word_ids(zlib.decompress(x), known) for x in batch["packed"].to_pylist()]
+    place = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     return (batch["row"].to_numpy(zero_copy_only=False),
-            batch["target"].to_numpy(zero_copy_only=False).astype(np.int64), place, ids)
+            batch["target"].to_numpy(zero_copy_only=False).astype(np.int64), place,
+            np.concatenate(lists))
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of keys in a sorted table, -1 for those that it lacks."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
+
+
+def _pack_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps between sorted keys, without repeats, and how often each stands.
+    The steps' high bytes lie together: most are 0 and compress to nothing."""
+    found, times = np.unique(keys, return_counts=True)
+    steps = np.diff(found, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8).T, times.astype("<u4")
+
+
+def _unpack_keys(steps: bytes, times: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view("<u8")
+    return np.repeat(np.cumsum(steps.ravel(), dtype=np.uint64), np.frombuffer(times, "<u4"))
+
 
+def _leading(counts: DataFrame, frequent: int) -> DataFrame:
+    """The most frequent keys of each part of ``counts``, with size 0, and a row
+    without key for the part's number of keys and its sums."""
+    def lead(batches):
+        size, sums, best = 0, np.zeros(2, np.int64), np.zeros((3, 0), np.int64)
+        for batch in batches:
+            rows = np.array([batch[n].to_numpy() for n in ("key", "target", "every")])
+            size, sums = size + batch.num_rows, sums + rows[1:].sum(axis=1)
+            best = np.concatenate([best, rows], axis=1)
+            best = best[:, np.lexsort((best[0], -best[2]))[:frequent]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*best[0].tolist(), None], pa.int64()), pa.array([*best[1], sums[0]]),
+             pa.array([*best[2], sums[1]]), pa.array([0] * best.shape[1] + [size])],
+            ["key", "target", "every", "size"])
 
-def _pairs(place: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Document place and key of every pair of neighbouring words."""
-    same = place[1:] == place[:-1]
-    return place[1:][same], (ids[:-1] * VOCABULARY + ids[1:])[same]
+    return counts.mapInArrow(lead, "key long, target long, every long, size long")
 
 
-def _count(rows: DataFrame, pick) -> dict[str, np.ndarray]:
+def _count(rows: DataFrame, pick) -> DataFrame:
     """Occurrences by key in the target and in all documents.  ``pick`` gives
-    places and keys of a batch; their number of values must be bounded."""
+    places and keys of a batch."""
     def count(batches):
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            _, target, place, ids = _unpack(batch)
+        known: dict[bytes, int] = {}
+        for batch in _blocks(batches):
+            _, target, place, ids = _unpack(batch, known)
             place, keys = pick(place, ids)
             found, at = np.unique(keys, return_inverse=True)
-            every = np.bincount(at, minlength=len(found))
-            chosen = np.bincount(at, target[place], minlength=len(found))
-            for key, *both in zip(found.tolist(), chosen.tolist(), every.tolist()):
-                total[key] = total.get(key, 0) + np.array(both, np.int64)
-        if total:
-            values = np.array(list(total.values()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total)), pa.array(values[:, 0]), pa.array(values[:, 1])],
-                ["key", "target", "every"])
+                [pa.array(found.astype(np.int64)),
+                 pa.array(np.bincount(at, target[place], len(found)).astype(np.int64)),
+                 pa.array(np.bincount(at, minlength=len(found)))], ["key", "target", "every"])
+
+    return (rows.select("row", "packed", "target")
+            .mapInArrow(count, "key long, target long, every long").groupBy("key")
+            .agg(F.sum("target").alias("target"), F.sum("every").alias("every")))
 
-    found = (rows.mapInArrow(count, "key long, target long, every long").groupBy("key")
-             .agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow())
-    return {name: found[name].to_numpy() for name in ("key", "target", "every")}
+
+def _sorted_table(counts: DataFrame, kind: type) -> list[np.ndarray]:
+    """Keys, target and corpus counts of a small table, in order of the keys."""
+    found = counts.toArrow()
+    key = found["key"].to_numpy().astype(kind)
+    order = np.argsort(key)
+    return [key[order], *[found[name].to_numpy()[order] for name in ("target", "every")]]
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float = ADDED,
@@ -112,107 +158,119 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
     checkpoint_root(spark)
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        known = encode.__dict__.setdefault("known", {})
-        return pa.array([word_ids(t, known).tobytes() for t in texts.to_pylist()], pa.binary())
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress((t or "").encode("utf-8")) for t in texts.to_pylist()],
+                        pa.binary())
 
     # Dealt by id at every size, which also spreads a source of long texts.
     chosen = target.select("doc_id").where("doc_id is not null").distinct().hint("merge")
-    rows = (docs.select("doc_id", encode("text").alias("ids"))
+    rows = (docs.select("doc_id", pack("text").alias("packed"))
             .join(chosen.withColumn("target", F.lit(True)), "doc_id", "left")
-            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids",
+            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "packed",
                     F.coalesce("target", F.lit(False)).alias("target")).checkpoint())
 
-    words = _count(rows, lambda place, ids: (place, ids))
-    word_target, word_every = np.zeros(VOCABULARY), np.zeros(VOCABULARY)
-    word_target[words["key"]], word_every[words["key"]] = words["target"], words["every"]
-    scale = float(word_target.sum() / max(1.0, word_every.sum()))
-    rank = np.full(VOCABULARY, -1, np.int64)
-    top = np.argsort(-word_every, kind="stable")[:frequent]
-    rank[top] = np.arange(len(top))
+    words = _leading(_count(rows, lambda place, ids: (place, ids)), frequent).checkpoint()
+    size, n_target, n_every = words.where("key is null").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "target", "every")]).first()
+    vocabulary = max(1, size - 1)
+    scale = float(n_target / max(1, n_every))
+    top = _sorted_table(words.where("key is not null").orderBy(F.desc("every"), "key")
+                        .limit(frequent), np.uint64)
 
     def frequent_pairs(place, ids):
-        place, keys = _pairs(place, ids)
-        a, b = rank[keys // VOCABULARY], rank[keys % VOCABULARY]
-        both = (a >= 0) & (b >= 0)
-        return place[both], (a * frequent + b)[both]
-
-    pairs = _count(rows, frequent_pairs)
-    order = np.argsort(pairs["key"])
-    shared = spark.sparkContext.broadcast(
-        (word_target, word_every, rank, *[pairs[k][order] for k in ("key", "target", "every")]))
+        rank = _find(top[0], ids)
+        both = (place[1:] == place[:-1]) & (rank[1:] >= 0) & (rank[:-1] >= 0)
+        return place[1:][both], (rank[:-1] * frequent + rank[1:])[both]
+
+    pairs = _sorted_table(_count(rows, frequent_pairs), np.int64)
+    shared = spark.sparkContext.broadcast((*top, *pairs))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def own_counts(place, keys):
-        """Each document's keys once, with their number in it."""
+        """Each document's keys once: where one stands, and their number."""
         order = np.lexsort((keys, place))
         place, keys = place[order], keys[order]
-        first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (keys[1:] != keys[:-1])))
-        return place[first], keys[first], np.diff(np.append(first, len(keys)))
+        new = (place[1:] != place[:-1]) | (keys[1:] != keys[:-1])
+        first = np.flatnonzero(np.append(True, new)[:len(keys)])
+        return order[first], np.diff(np.append(first, len(keys)))
 
     def message(block: int, bucket: int, *arrays: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([bucket], pa.int32())]
-            + [pa.array([x.tobytes()], pa.binary()) for x in arrays], list("kpabcd"))
+            + [pa.array([x.tobytes()], pa.binary()) for x in arrays]
+            + [pa.array([None], pa.binary())] * (4 - len(arrays)), list("kpabcd"))
 
     def score_frequent(batches):
-        """Sums over counts at hand, and the other pairs packed by bucket.  Row
-        numbers of a block follow each other, so a pair carries its place."""
-        word_target, word_every, rank, key, pair_target, pair_every = shared.value
+        """Sums over counts at hand, and all other keys packed by bucket.  Row
+        numbers of a block follow each other, so a key carries its place."""
+        word, word_target, word_every, key, pair_target, pair_every = shared.value
+        known: dict[bytes, int] = {}
         for batch in _blocks(batches):
-            row, target, place, ids = _unpack(batch)
-            place2, keys = _pairs(place, ids)
-            if not len(keys):
-                continue
-            at, before, own = own_counts(place2, keys // VOCABULARY)
-            history = log_odds(word_target[before], word_every[before], own, target[at], scale,
-                               added * VOCABULARY)
-            sums = -np.bincount(at, history * own, len(row))
-            at, keys, own = own_counts(place2, keys)
-            a, b = rank[keys // VOCABULARY], rank[keys % VOCABULARY]
-            near = (a >= 0) & (b >= 0)
-            if near.any():
-                found = np.searchsorted(key, a[near] * frequent + b[near])
-                odds = log_odds(pair_target[found], pair_every[found], own[near],
-                                target[at[near]], scale, added)
-                sums += np.bincount(at[near], odds * own[near], len(row))
+            row, target, place, ids = _unpack(batch, known)
+            rank = _find(word, ids)
+            follows = np.flatnonzero(place[1:] == place[:-1])
+            last = np.flatnonzero(np.append(place[1:] != place[:-1], True) & (rank < 0))
+            before, own_before = own_counts(place[follows], ids[follows])
+            before = follows[before]
+            near = rank[before] >= 0
+            at, own = before[near], own_before[near]
+            sums = -np.bincount(place[at], own * log_odds(
+                word_target[rank[at]], word_every[rank[at]], own, target[place[at]], scale,
+                added * vocabulary), len(row))
+            far = [(BEFORE, place[before[~near]], ids[before[~near]], own_before[~near]),
+                   (LAST, place[last], ids[last], np.ones(len(last), np.int64))]
+            keys = pair_ids(ids[follows], ids[follows + 1])
+            at, own = own_counts(place[follows], keys)
+            keys, at = keys[at], follows[at]
+            near = (rank[at] >= 0) & (rank[at + 1] >= 0)
+            far.append((PAIR, place[at[~near]], keys[~near], own[~near]))
+            at, own = at[near], own[near]
+            found = np.searchsorted(key, rank[at] * frequent + rank[at + 1])
+            sums += np.bincount(place[at], own * log_odds(
+                pair_target[found], pair_every[found], own, target[place[at]], scale, added),
+                len(row))
             block = int(row[0])
-            yield message(block, -1, np.arange(len(row), dtype="<u2"), sums, *[sums[:0]] * 2)
-            at, keys, own = at[~near], keys[~near].astype("<u4"), own[~near].astype("<u4")
-            docs_here = (at * 2 + target[at]).astype("<u2")
-            bucket = (keys * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(buckets)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            yield message(block, block % buckets, np.arange(len(row), dtype="<u2"), sums)
+
+            marks = np.concatenate([(p * 2 + target[p]) * 4 + kind for kind, p, *_ in far])
+            keys, own = (np.concatenate([x[i] for x in far]) for i in (2, 3))
+            order = np.argsort(keys, kind="stable")
+            marks, keys, own = marks[order].astype("<u2"), keys[order], own[order].astype("<u4")
+            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
             for k in np.flatnonzero(np.diff(edges)).tolist():
-                part = order[edges[k]:edges[k + 1]]
-                many = np.flatnonzero(own[part] > 1)
-                yield message(block, k, docs_here[part], keys[part], many.astype("<u4"),
-                              own[part][many])
+                part = slice(edges[k], edges[k + 1])
+                yield message(block, k, marks[part], *_pack_keys(keys[part]), own[part])
+
+    def sums_of(block: int, place: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([place.astype("<u2").tobytes()], pa.binary()),
+             pa.array([sums.astype("<f4").tobytes()], pa.binary())], list("kab"))
 
     def score_rest(batches):
-        """All occurrences of each pair of a bucket: sums by block and place."""
-        blocks, places, keys, own = [], [], [], []
+        """All occurrences of each key of a bucket: sums by block and place."""
+        blocks, marks, keys, own = [], [], [], []
         for batch in batches:
             for k, a, b, c, d in zip(*[batch[n].to_pylist() for n in "kabcd"]):
+                if c is None:
+                    yield sums_of(k, np.frombuffer(a, "<u2"), np.frombuffer(b, "<f8"))
+                    continue
                 blocks.append(k)
-                places.append(np.frombuffer(a, "<u2"))
-                keys.append(np.frombuffer(b, "<u4"))
-                own.append(np.ones(len(keys[-1]), np.int32))
-                own[-1][np.frombuffer(c, "<u4")] = np.frombuffer(d, "<u4")
+                marks.append(np.frombuffer(a, "<u2"))
+                keys.append(_unpack_keys(b, c))
+                own.append(np.frombuffer(d, "<u4").astype(np.int32))
         if not keys:
             return
         sizes = [len(x) for x in keys]
-        places, own = np.concatenate(places), np.concatenate(own)
-        chosen = places & 1
+        marks, own = np.concatenate(marks), np.concatenate(own)
+        chosen, kind = marks >> 2 & 1, marks & 3
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         odds = own * log_odds(np.bincount(at, own * chosen)[at], np.bincount(at, own)[at], own,
-                              chosen, scale, added)
+                              chosen, scale, np.where(kind == PAIR, added, added * vocabulary))
+        odds *= np.array([1, -1, 0])[kind]
         for k, end, size in zip(blocks, np.cumsum(sizes).tolist(), sizes):
-            place, at = np.unique(places[end - size:end] >> 1, return_inverse=True)
-            sums = np.bincount(at, odds[end - size:end])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k]), pa.array([place.astype("<u2").tobytes()], pa.binary()),
-                 pa.array([sums.astype("<f4").tobytes()], pa.binary())], list("kab"))
+            place, at = np.unique(marks[end - size:end] >> 3, return_inverse=True)
+            yield sums_of(k, place, np.bincount(at, odds[end - size:end]))
 
     def add_up(batches):
         """Sums of all buckets for the rows of each block."""
@@ -223,17 +281,20 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
                 place = np.frombuffer(a, "<u2")
                 sums = total.setdefault(k, np.zeros(BLOCK_ROWS))
                 size[k] = max(size.get(k, 0), int(place[-1]) + 1)
-                sums[place] += np.frombuffer(b, f"<f{len(b) // max(1, len(place))}")
+                sums[place] += np.frombuffer(b, "<f4")
         for k, sums in total.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(k, k + size[k])), pa.array(sums[:size[k]])], ["row", "odds"])
 
-    packed = (rows.select("row", "ids", "target").mapInArrow(
-        score_frequent, "k long, p int, a binary, b binary, c binary, d binary").checkpoint())
-    rest = (packed.where("p >= 0").repartitionById(buckets, F.col("p"))
-            .mapInArrow(score_rest, "k long, a binary, b binary"))
-    sums = (packed.where("p < 0").select("k", "a", "b").union(rest).repartition("k")
-            .mapInArrow(add_up, "row long, odds double"))
-    n = (F.octet_length("ids") / 2 - 1).cast("long")
-    return rows.select("row", "doc_id", n.alias("n_words")).join(sums, "row", "left").select(
-        "doc_id", "n_words", (F.col("odds") / F.nullif("n_words", F.lit(0))).alias("loss_difference"))
+    @F.arrow_udf("long")
+    def count_words(packed: pa.Array) -> pa.Array:
+        return pa.array([len(zlib.decompress(x).split()) for x in packed.to_pylist()], pa.int64())
+
+    sums = (rows.select("row", "packed", "target").mapInArrow(
+        score_frequent, "k long, p int, a binary, b binary, c binary, d binary")
+        .repartitionById(buckets, F.col("p")).mapInArrow(score_rest, "k long, a binary, b binary")
+        .repartition("k").mapInArrow(add_up, "row long, odds double"))
+    return (rows.select("row", "doc_id", count_words("packed").alias("n_words"))
+            .join(sums, "row", "left")
+            .select("doc_id", "n_words",
+                    (F.col("odds") / F.nullif("n_words", F.lit(0))).alias("loss_difference")))
