@@ -1,12 +1,13 @@
 """De-duplication of lines by aligning pairs of documents.
 
 A document is compared with those earlier ones that first held one of its
-distinctive lines: lines of some length, each of which names one earlier
-document whatever the number of copies, so the pairs grow with the lines and
-not with the square of a group.  The lines of both documents are aligned as
-patience diff does: lines that both hold once are anchors, their longest
-increasing run is kept, and matches grow from there.  Aligned blocks with
-enough words are deleted from the later document, so the first copy stays.
+passages: the shortest runs of whole lines with enough words, from each line on
+and up to each line.  A passage names one earlier document whatever the number
+of copies, so the pairs grow with the lines and not with the square of a group.
+The lines of both documents are aligned as patience diff does: lines that both
+hold once are anchors, their longest increasing run is kept, and matches grow
+from there.  Aligned blocks with enough words are deleted from the later document,
+so the first copy stays.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from clickflow.llm.expressions import SPACE, let
 from clickflow.session import checkpoint_root
 
-#: Words of a line that can lead to another document.
-ANCHOR_WORDS = 5
 #: Words of an aligned block that is deleted.
 BLOCK_WORDS = 20
 
@@ -66,21 +65,45 @@ def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def passages(words: list[int], least: int = BLOCK_WORDS) -> set[tuple[int, int]]:
+    """Places (start, end) of the shortest runs with at least ``least`` words,
+    from each item with words on and up to each such item."""
+    at = [i for i, w in enumerate(words) if w]
+    found, first, last, held = set(), 0, 0, 0
+    for first, i in enumerate(at):
+        while held < least and last < len(at):
+            held += words[at[last]]
+            last += 1
+        if held < least:
+            break
+        found.add((i, at[last - 1] + 1))
+        held -= words[i]
+    first = held = 0
+    for j in at:
+        held += words[j]
+        while held - words[at[first]] >= least:
+            held -= words[at[first]]
+            first += 1
+        if held >= least:
+            found.add((at[first], j + 1))
+    return found
+
+
 def shared_lines(a: list, b: list, words: list[int], least: int = BLOCK_WORDS) -> list[int]:
     """Places in ``a`` of aligned blocks that hold at least ``least`` words.
     ``words`` counts the words of each item of ``a``."""
     held = set(b)
     if sum(w for x, w in zip(a, words) if x in held) < least:
         return []
-    out, block, last = [], [], None
+    out, block, last = set(), [], None
     for i, j in [*patience_matches(a, b), (None, None)]:
         if last is None or (i, j) != (last[0] + 1, last[1] + 1):
             if sum(words[k] for k in block) >= least:
-                out += block
+                out.update(block)
             block = []
         block.append(i)
         last = (i, j) if i is not None else last
-    return out
+    return sorted(out)
 
 
 def _lines(text: Column) -> Column:
@@ -98,10 +121,14 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
             F.transform(lines, lambda x: F.when(x == "", 0).otherwise(
                 F.size(F.split(x, SPACE)))).alias("words"))).alias("p"))
         .select("doc_id", "p.*").checkpoint())
-    lines = (profile.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("hashes", "words")))
-                            .alias("line"))
-             .where(F.col("line.words") >= ANCHOR_WORDS)
-             .select("doc_id", F.col("line.hashes").alias("hash")))
+
+    @F.arrow_udf("array<long>")
+    def leads(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([list({hash(tuple(a[i:j])) for i, j in passages(n, block_words)})
+                         for a, n in zip(hashes.to_pylist(), words.to_pylist())],
+                        pa.list_(pa.int64()))
+
+    lines = profile.select("doc_id", F.explode(leads("hashes", "words")).alias("hash"))
     first = (lines.groupBy("hash").agg(F.min("doc_id").alias("earlier"),
                                        F.max("doc_id").alias("last"))
              .where("last > earlier").select("hash", "earlier").checkpoint())

@@ -93,6 +93,18 @@ def test_repeated_passages_leave_the_later_document(spark):
                    5: (None, 0), 6: ("", 0), None: (docs[6][1], 0)}
 
 
+def test_passages_of_lines_that_other_documents_held_first(spark):
+    rng = random.Random(12)
+    a, b = sentence(rng, 12), sentence(rng, 12)
+    verse = [sentence(rng, 3) for _ in range(8)]
+    own = [sentence(rng, 9) for _ in range(8)]
+    docs = [(1, [a, own[0]]), (2, [own[1], b]), (3, [own[2], a, b, own[3]]), (4, [own[4], a, b, own[5]]),
+            (5, [own[6], *verse]), (6, [*verse, own[7]])]
+    got = {r.doc_id: r.text for r in line_alignment.remove_repeated_lines(spark.createDataFrame(
+        [(i, "\n".join(x)) for i, x in docs], "doc_id long, text string")).collect()}
+    assert got == {i: "\n".join(x) for i, x in docs} | {4: f"{own[4]}\n{own[5]}", 6: own[7]}
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.createDataFrame([(i, f"é{i % 7}", 0) for i in range(3000)] + [(None, None, 0)],
                                  "doc_id long, text string, shard int")
