@@ -6,8 +6,9 @@ and up to each line.  A passage names one earlier document whatever the number
 of copies, so the pairs grow with the lines and not with the square of a group.
 The lines of both documents are aligned as patience diff does: lines that both
 hold once are anchors, their longest increasing run is kept, and matches grow
-from there.  Aligned blocks with enough words are deleted from the later document,
-so the first copy stays.
+from there.  Passages that this leaves, as they are repeated or moved, are looked
+up one by one.  Blocks with enough words are deleted from the later document, so
+the first copy stays.
 """
 
 from __future__ import annotations
@@ -103,6 +104,12 @@ def shared_lines(a: list, b: list, words: list[int], least: int = BLOCK_WORDS) -
             block = []
         block.append(i)
         last = (i, j) if i is not None else last
+    # Items that only b holds are in no shared run, whatever they count.
+    size = dict(zip(a, words))
+    known = {tuple(b[i:j]) for i, j in passages([size.get(x, least) for x in b], least)}
+    for i, j in passages(words, least):
+        if tuple(a[i:j]) in known:
+            out.update(range(i, j))
     return sorted(out)
 
 

@@ -105,6 +105,12 @@ def test_passages_of_lines_that_other_documents_held_first(spark):
     assert got == {i: "\n".join(x) for i, x in docs} | {4: f"{own[4]}\n{own[5]}", 6: own[7]}
 
 
+@pytest.mark.parametrize("later, earlier, want", [
+    ("uPQv", "xPQyPQz", [1, 2]), ("uPQvPQw", "xPQy", [1, 2, 4, 5]), ("uPQvRSw", "xRSyPQz", [1, 2, 4, 5])])
+def test_repeated_and_moved_passages_are_shared(later, earlier, want):
+    assert line_alignment.shared_lines(list(later), list(earlier), [12] * len(later)) == want
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.createDataFrame([(i, f"é{i % 7}", 0) for i in range(3000)] + [(None, None, 0)],
                                  "doc_id long, text string, shard int")
