@@ -1,4 +1,7 @@
-"""De-duplication of lines by aligning pairs of documents.
+"""De-duplication of lines and sentences by aligning pairs of documents.
+
+Texts are cut at line feeds and at the ends of sentences, so that a passage is
+also found in running text; "line" stands for such a part below.
 
 A document is compared with those earlier ones that first held one of its
 passages: the shortest runs of whole lines with enough words, from each line on
@@ -25,6 +28,9 @@ from clickflow.session import checkpoint_root
 
 #: Words of an aligned block that is deleted.
 BLOCK_WORDS = 20
+#: After a line feed, after white space behind a full stop, question or
+#: exclamation mark (also one with a closing quote), or after a wide one.
+PART_END = r"""(?<=\n)|(?<=[.!?…]["'”’»)]?[ \t]{1,4})(?![ \t\n])|(?<=[。！？])(?![。！？”’」』\n])"""
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -114,14 +120,15 @@ def shared_lines(a: list, b: list, words: list[int], least: int = BLOCK_WORDS) -
 
 
 def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+    """Parts of a text, each with the line feed or white space that ends it."""
+    return F.split(F.coalesce(text, F.lit("")), PART_END)
 
 
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Documents that lose lines: doc_id and drop, an array that tells for each
-    line of the text whether it goes.  ``docs`` has (doc_id, text)."""
+    part of the text whether it goes.  ``docs`` has (doc_id, text)."""
     checkpoint_root(docs.sparkSession)
-    trimmed = F.transform(_lines(F.col("text")), lambda line: F.trim(line))
+    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \n")))
     profile = (docs.where("doc_id is not null and text is not null").select("doc_id", let(
         trimmed, lambda lines: F.struct(
             F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
@@ -174,7 +181,8 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
 
 def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with all its columns, with the repeated lines taken out of
-    ``text``, and the long column ``_n_removed``.
+    ``text``, and the long column ``_n_removed``, the number of lines and sentences
+    taken out.
 
     Later documents are those with a larger doc_id.  Rows without doc_id or text
     stay as they are.  Rows that share a doc_id lose the same lines by place, so
@@ -183,7 +191,11 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Da
         F.col("doc_id").alias("_id"), F.col("drop").alias("_drop")).checkpoint()
     kept = F.filter(_lines(F.col("text")),
                     lambda _, i: ~F.coalesce(F.get(F.col("_drop"), i), F.lit(False)))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    # What stood before a deleted end no longer needs its separator.
+    ends = F.size(_lines(F.col("text"))) == F.size("_drop")
+    joined = F.array_join(kept, "")
+    text = F.when(F.col("_drop").isNull(), F.col("text")).when(
+        ends, F.regexp_replace(joined, r"[ \t\n]\z", "")).otherwise(joined)
     removed = F.coalesce(F.size(F.filter("_drop", lambda x: x)), F.lit(0)).cast("long")
     return (docs.join(drops, docs["doc_id"] == drops["_id"], "left")
             .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],

@@ -111,6 +111,17 @@ def test_repeated_and_moved_passages_are_shared(later, earlier, want):
     assert line_alignment.shared_lines(list(later), list(earlier), [12] * len(later)) == want
 
 
+def test_passages_within_running_text(spark):
+    rng = random.Random(13)
+    passage = " ".join(sentence(rng, 13) + end for end in (".", "?", '."'))
+    own = [sentence(rng, 9) + "." for _ in range(4)]
+    docs = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]}  {passage}\n{own[3]}\n"),
+            (3, f"{own[3]} {passage}")]
+    got = {r.doc_id: (r.text, r._n_removed) for r in line_alignment.remove_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: (docs[0][1], 0), 2: (f"{own[2]}  {own[3]}\n", 3), 3: (own[3], 3)}
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.createDataFrame([(i, f"é{i % 7}", 0) for i in range(3000)] + [(None, None, 0)],
                                  "doc_id long, text string, shard int")
