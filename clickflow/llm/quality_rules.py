@@ -3,7 +3,9 @@
 Two multinomials over hashed word n-grams are counted, one over a sample of
 trusted documents and one over the whole corpus.  A document's score is the
 mean log-ratio of its n-grams' probabilities under the two: above zero it reads
-like the trusted documents, below zero like the rest.  Tokens are runs of
+like the trusted documents, below zero like the rest.  Target counts are
+smoothed towards what the corpus leads to expect, so an n-gram that is too rare
+to be seen in few trusted documents has a ratio near zero.  Tokens are runs of
 letters and digits or runs of other signs, so that decoration and markup are
 tokens of their own.  Everything is built from Spark's own functions.
 """
@@ -57,8 +59,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, cells: int = CELLS,
                                     F.coalesce(F.sum("corpus"), F.lit(0))).first()
     if not n_target:
         return dense(counts.select("id", F.lit(0.0).alias("value")), cells, 0.0)
-    ratio = (F.log((F.col("target") + 1) / F.lit(float(n_target + cells)))
-             - F.log((F.col("corpus") + 1) / F.lit(float(n_corpus + cells))))
+    expected = F.col("corpus") * F.lit(n_target / n_corpus)
+    ratio = F.log((F.col("target") + 1) / (expected + 1))
     return dense(counts.select("id", ratio.alias("value")), cells, 0.0)
 
 
@@ -123,7 +125,7 @@ def verdict(text: Column, ratios: Column, threshold: float = THRESHOLD,
 def judged(docs: DataFrame, trusted: DataFrame, cells: int = CELLS) -> DataFrame:
     """``docs`` with all its columns and a struct column ``_quality``: the
     verdict on every row's text.  ``trusted`` holds the ids of documents known
-    to be good; their n-grams should outnumber the ``cells``."""
+    to be good."""
     ratios = log_ratios(docs, trusted, cells)
     return docs.select("*", ratios.alias("_log_ratios")).select(
         *[docs[c] for c in docs.columns],

@@ -48,6 +48,15 @@ def test_quality_keeps_clean_and_rejects_decorated_texts(spark):
     assert quality_rules.judged(docs.limit(0), trusted).count() == 0
 
 
+def test_quality_keeps_clean_texts_with_few_trusted_ones(spark):
+    rng = random.Random(14)
+    words = [a + b for a in WORDS for b in WORDS]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=60))) for i in range(80)],
+                                 "doc_id long, text string")
+    trusted = docs.select("doc_id").where("doc_id < 8")
+    assert quality_rules.judged(docs, trusted).where("_quality.kept").count() == 80
+
+
 def test_leaks_with_changed_words(spark):
     rng = random.Random(8)
     items = [sentence(rng, 30) for _ in range(5)]
