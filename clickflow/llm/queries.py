@@ -1,14 +1,15 @@
 """The text operators over the tables of a data folder: ``documents`` (doc_id,
-text), ``pages`` (page_id, url, html), ``labels`` (doc_id, quality) and
-``benchmark`` (item_id, text).  Every job covers its whole table."""
+text, lang), ``pages`` (page_id, url, html), ``labels`` (doc_id, quality, toxic)
+and ``benchmark`` (item_id, text).  Every job covers its whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import (chunked_bpe, cross_entropy, line_alignment, packed_ids, quality_rules,
-                           rendezvous, simhash, spaced_seeds, url_rules, warc)
+from clickflow.llm import (chunked_bpe, collocations, cross_entropy, filter_audit, jaccard_join,
+                           line_alignment, packed_ids, quality_rules, rendezvous, simhash,
+                           spaced_seeds, url_rules, warc)
 from clickflow.llm.tokens import default_tokenizer
 from clickflow.session import work_dir
 from clickflow.sources.tables import read_table
@@ -99,3 +100,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like the trusted ones than like all."""
     return cross_entropy.cross_entropy_difference(
         read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"),
+                                      read_table(spark, folder, "labels"))
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of every document under links of 85% equal four-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
