@@ -9,15 +9,10 @@ stay short and a lost executor repeats at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.session import checkpoint_root
-
-
-def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+from clickflow.session import cut
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -30,13 +25,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     (page, rank)."""
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = _cut(edges.join(out, "src").select(
-        "src", "dst", (F.col("weight") / F.col("out")).alias("p")), spark)
-    nodes = _cut(links.select(F.col("src").alias("page"))
+    links = cut(edges.join(out, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out")).alias("p")))
+    nodes = cut(links.select(F.col("src").alias("page"))
                  .union(links.select(F.col("dst").alias("page"))).distinct()
                  .join(out.select(F.col("src").alias("page"), F.lit(True).alias("has_out")),
                        "page", "left")
-                 .select("page", F.col("has_out").isNotNull().alias("has_out")), spark)
+                 .select("page", F.col("has_out").isNotNull().alias("has_out")))
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
@@ -51,10 +46,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
         contrib = (links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("page"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        ranks = _cut(ranks.join(contrib, "page", "left").select(
+        ranks = cut(ranks.join(contrib, "page", "left").select(
             "page", (F.lit((1 - damping) / n)
                      + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("rank"),
-            "has_out", F.col("rank").alias("old")), spark)
+            "has_out", F.col("rank").alias("old")))
 
 
 def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -73,9 +68,9 @@ def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
     ends = [F.col(a).alias("u"), F.col(b).alias("v")]
 
     def undirected(pairs: DataFrame) -> DataFrame:
-        return _cut(pairs.where(F.col("u") != F.col("v"))
+        return cut(pairs.where(F.col("u") != F.col("v"))
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-                    .distinct(), spark)
+                    .distinct())
 
     links, merges = undirected(edges.select(*ends)), []
     while not links.isEmpty():
@@ -85,8 +80,8 @@ def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
             return F.struct(F.xxhash64(node, turn).alias("r"), F.col(node).alias("n"))
 
         both = links.union(links.select("v", "u"))
-        merge = _cut(both.groupBy("u").agg(F.min(order("v")).alias("first"))
-                     .select("u", F.least("first", order("u"))["n"].alias("to")), spark)
+        merge = cut(both.groupBy("u").agg(F.min(order("v")).alias("first"))
+                     .select("u", F.least("first", order("u"))["n"].alias("to")))
         merges.append(merge)
         left = merge.select("u", F.col("to").alias("u_to"))
         right = merge.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
@@ -97,9 +92,9 @@ def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
     labels = merges.pop()
     while merges:
         later = labels.select(F.col("u").alias("to"), F.col("to").alias("end"))
-        labels = _cut(merges.pop().join(later, "to", "left")
-                      .select("u", F.coalesce("end", "to").alias("to")), spark)
-    smallest = _cut(labels.groupBy("to").agg(F.min("u").alias("component")), spark)
+        labels = cut(merges.pop().join(later, "to", "left")
+                      .select("u", F.coalesce("end", "to").alias("to")))
+    smallest = cut(labels.groupBy("to").agg(F.min("u").alias("component")))
     return labels.join(smallest, "to").select(
         F.col("u").alias("node"), F.least("component", "to").alias("component"))
 
@@ -111,11 +106,11 @@ def connected_components(links: DataFrame, node: str = "customer_id",
     node of each of its ``via`` values.  Returns (node, component, size);
     ``component`` is the smallest node id of the component."""
     spark = links.sparkSession
-    pairs = _cut(links.select(node, via).distinct(), spark)
-    first = _cut(pairs.groupBy(via).agg(F.min(node).alias("first")), spark)
+    pairs = cut(links.select(node, via).distinct())
+    first = cut(pairs.groupBy(via).agg(F.min(node).alias("first")))
     found = component_labels(pairs.join(first, via), node, "first")
-    labels = _cut(pairs.select(node).distinct()
+    labels = cut(pairs.select(node).distinct()
                   .join(found.withColumnRenamed("node", node), node, "left")
-                  .select(node, F.coalesce("component", node).alias("component")), spark)
+                  .select(node, F.coalesce("component", node).alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(node, "component", "size")

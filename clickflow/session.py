@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -43,3 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/clickflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` written as a table below the checkpoint root and read again, so that
+    later plans start from it.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies:
+    over the rounds of a loop the numbers grow until planning takes longer than
+    the work.  A table's size is known."""
+    spark = df.sparkSession
+    path = work_dir(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
