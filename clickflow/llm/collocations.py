@@ -14,6 +14,8 @@ full, more n-grams would be counted than needed, with the same result.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,8 @@ PIECE_END = b".,;:!?\n\x0b\x0c\r"
 BLOCK = 1 << 19
 #: Counters of a summary, and the n-gram occurrences that a partition may bring.
 COUNTERS = 1 << 17
+#: Phrases whose exact counts a task holds before it sends them on.
+HELD = 500_000
 #: Size of the table of survivors, in bits.
 BITS = 1 << 26
 
@@ -188,26 +192,30 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFr
             bits = _survivors(texts, shortest, end, least, bits, mass)
     shared = spark.sparkContext.broadcast(bits)
 
+    def rows(counts: Counter) -> pa.RecordBatch:
+        langs, sizes, phrases = zip(*counts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()),
+             pa.array(sizes, pa.int32()), pa.array(counts.values(), pa.int64())],
+            ["lang", "phrase", "size", "n"])
+
     def count(batches):
-        hashes = WordHashes()
+        hashes, counts = WordHashes(), Counter()
         for words, numbers, names, own in _blocks(batches, longest):
-            langs, phrases, sizes, counts = [], [], [], []
-            breaks = np.fromiter((w == _BREAK for w in words[:own]), bool)
-            for k, n in enumerate(np.bincount(numbers[:own][~breaks], minlength=len(names))):
-                langs, phrases = [*langs, names[k]], [*phrases, None]
-                sizes, counts = [*sizes, 0], [*counts, int(n)]
+            spoken = np.array([w != _BREAK for w in words[:own]], bool)
+            for k, n in enumerate(np.bincount(numbers[:own][spoken]).tolist()):
+                counts[names[k], 0, None] += n
             for length, at, keys in _ngrams(words, numbers, names, own, hashes, longest,
                                             shared.value, longest):
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                starts = at[first].tolist()
-                langs += [names[k] for k in numbers[starts].tolist()] if starts else []
-                phrases += [b" ".join(words[i:i + length]) for i in starts]
-                sizes += [length] * len(starts)
-                counts += n.tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()),
-                 pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                ["lang", "phrase", "size", "n"])
+                starts = at[first]
+                for i, k, found in zip(starts.tolist(), numbers[starts].tolist(), n.tolist()):
+                    counts[names[k], length, b" ".join(words[i:i + length])] += found
+            if len(counts) > HELD:
+                yield rows(counts)
+                counts = Counter()
+        if counts:
+            yield rows(counts)
 
     return (texts.mapInArrow(count, "lang string, phrase binary, size int, n long")
             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
