@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.hashing import WordHashes, mixed
+from clickflow.llm.expressions import bit_table, holds, probes
+from clickflow.llm.hashing import mixed, text_hashes
 from clickflow.operators.graphs import component_labels
-from clickflow.session import checkpoint_root
+from clickflow.session import cut
 
 #: Cells in which shingles are counted, to tell rare ones from frequent ones.
 CELLS = 1 << 20
@@ -31,18 +32,20 @@ CELLS = 1 << 20
 SKETCH = 2048
 #: Members of a list that are compared at once.
 BLOCK = 2048
+#: Size of the bit tables that keep rows without a partner from being sent, in
+#: 64-bit numbers.
+LONGS = 1 << 16
 #: Distance of sets that cannot be similar.
 FAR = 1 << 40
 
 
-def shingle_set(text: bytes | None, hashes: WordHashes, width: int = 4) -> np.ndarray:
+def shingle_set(text: bytes | None, width: int = 4) -> np.ndarray:
     """Sorted hashes of the distinct word shingles of a text, A-Z as a-z.  A text
     with fewer words is one shingle; one without words has none."""
-    words = (text or b"").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    ids = hashes.of(words)
+    ids = text_hashes((text or b"").lower())
     width = min(width, len(ids))
+    if not width:
+        return ids
     count = len(ids) - width + 1
     keys = ids[:count]
     for k in range(1, width):
@@ -55,11 +58,10 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     parts = 16
 
     def count(batches):
-        hashes, cells = WordHashes(), np.zeros(CELLS, np.uint32)
+        cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for text in batch["text"].to_pylist():
-                cells += np.bincount(shingle_set(text, hashes, width) >> np.uint64(44),
-                                     minlength=CELLS).astype(np.uint32) if text else 0
+                np.add.at(cells, shingle_set(text, width) >> np.uint64(44), np.uint32(1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(parts), pa.int32()),
              pa.array([x.tobytes() for x in np.split(cells, parts)])], ["part", "cells"])
@@ -88,11 +90,11 @@ def _profiles(docs: DataFrame, width: int, share: int) -> DataFrame:
 
     def profile(batches):
         from xxhash import xxh3_128_digest
-        hashes, often = WordHashes(), shared.value
+        often = shared.value
         for batch in batches:
             rows = []
             for text in batch["text"].to_pylist():
-                found = shingle_set(text, hashes, width)
+                found = shingle_set(text, width)
                 size = len(found)
                 if not size:
                     rows.append((0, None, None, None, None))
@@ -148,11 +150,19 @@ def open_links(sizes: np.ndarray, sketches: np.ndarray, components: np.ndarray,
     return links
 
 
+def _known(key: Column, table: DataFrame) -> Column:
+    """Whether ``key`` may be in the one column of ``table``: never false for one
+    that is, so that other rows need not be sent to a join."""
+    held = table.select(F.explode(F.array(*probes(F.xxhash64(table.columns[0]), LONGS)))
+                        .alias("position"))
+    return holds(bit_table(held, LONGS), F.xxhash64(key), LONGS)
+
+
 def _candidates(entries: DataFrame, sets: DataFrame, share: int, expand: bool) -> DataFrame:
     """Pairs (a, b) of sets to verify.  ``entries`` has the members of all lists:
     key, id and component.  Lists with equal members are searched once."""
     half = BLOCK // 2
-    lists = (entries.groupBy("key").agg(
+    lists = cut(entries.groupBy("key").agg(
         F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"),
         F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").groupBy("size", "members").agg(F.min("key").alias("key"))
@@ -160,7 +170,7 @@ def _candidates(entries: DataFrame, sets: DataFrame, share: int, expand: bool) -
                 .otherwise(1).alias("parts")))
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    dealt = (entries.join(lists, "key").select("key", "id", "component", own.alias("own"),
+    dealt = (entries.where(_known(F.col("key"), lists.select("key"))).join(lists, "key").select("key", "id", "component", own.alias("own"),
                                                other.alias("other"))
              .select("id", "component", F.xxhash64(
                  "key", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
@@ -201,17 +211,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, share: int) -> Data
     """The pairs (a, b) whose whole sets are similar."""
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        hashes, out = WordHashes(), []
+        out = []
         for texts in zip(a.to_pylist(), b.to_pylist()):
-            x, y = (shingle_set(t, hashes, width) for t in texts)
+            x, y = (shingle_set(t, width) for t in texts)
             common = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * common >= share * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    a = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b"))
-            .select("a", "b").checkpoint())
+    pairs = cut(pairs)
+    a, b = (docs.where(_known(F.col("doc_id"), pairs.select(side))).select(
+        F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in ("a", "b"))
+    return cut(pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b"))
+            .select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, width: int = 4, share: int = 85) -> DataFrame:
@@ -222,25 +233,24 @@ def similar_documents(docs: DataFrame, width: int = 4, share: int = 85) -> DataF
     ``docs`` has (doc_id, text); other columns are ignored.  Null and blank texts
     have no shingles and link nothing.  Rows that share a doc_id are one document
     for the links; rows without one take the class of an equal set, or null."""
-    checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = _profiles(texts, width, share).checkpoint()
-    sets = (rows.where("doc_id is not null and digest is not null").groupBy("digest")
+    rows = cut(_profiles(texts, width, share))
+    sets = cut(rows.where("doc_id is not null and digest is not null").groupBy("digest")
             .agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in (
-                "n_shingles", "prefix", "alike", "sketch")]).checkpoint())
+                "n_shingles", "prefix", "alike", "sketch")]))
     groups = (sets.groupBy("alike").agg(F.min("id").alias("leader"), F.max("id").alias("last")))
     grouped = sets.join(groups, "alike")
     entries = (grouped.where("id = leader").select(F.explode("prefix").alias("key"), "id")
                .union(grouped.where("leader < last").select(F.xxhash64("alike"), "id")))
     links = _verified(_candidates(entries.withColumn("component", F.col("id")), sets, share, False),
                       texts, width, share)
-    found = component_labels(links, "a", "b").checkpoint()
+    found = cut(component_labels(links, "a", "b"))
     members = (sets.join(found, sets["id"] == found["node"], "left")
                .select(F.explode("prefix").alias("key"), "id",
                        F.coalesce("component", "id").alias("component")))
     more = _verified(_candidates(members, sets, share, True), texts, width, share)
     classes = component_labels(links.union(more), "a", "b")
-    named = (sets.join(classes, sets["id"] == classes["node"], "left")
-             .select("digest", F.coalesce("component", "id").alias("component_id")).checkpoint())
+    named = cut(sets.join(classes, sets["id"] == classes["node"], "left")
+             .select("digest", F.coalesce("component", "id").alias("component_id")))
     return rows.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
