@@ -11,13 +11,17 @@ writers from ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.functions import headers
-from clickflow.operators import event_files, ingest
+from clickflow.operators import decode, event_files, ingest
+from clickflow.sources import avro_archive
 from clickflow.sources.catalog import Resolved
+from clickflow.sources.tables import read_messages
 
 
 def _out(path: str, batch_id: int) -> str:
@@ -45,7 +49,7 @@ def write_ingest_batch(requests: DataFrame, raw: Resolved, raw_topic: str,
     bad element only ever produces its own dead letter."""
     requests = requests.persist()
     try:
-        routed = ingest.ingest(requests, raw.newest, raw.newest_id, rules=ingest.RAW_V1).persist()
+        routed = ingest.ingest(requests, raw.newest, raw.newest_id).persist()
         try:
             now = F.current_timestamp()
             (with_offsets(ingest.raw_envelopes(routed, S.RAW_SUBJECT), batch_id)
@@ -115,3 +119,23 @@ def republish(revalidated: DataFrame, raw_topic: str, batch_id: int) -> None:
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
     (with_offsets(messages, batch_id, REPLAY_PARTITION)
      .write.mode("overwrite").parquet(_out(raw_topic, -1 - batch_id)))
+
+
+def trace(spark: SparkSession, requests: DataFrame, latest: Resolved, root: str) -> DataFrame:
+    """What each stage below ``root`` holds for every request: request_id,
+    raw_messages, dead_letters, enriched_messages and archived_records."""
+    by_header = headers.last_header(F.col("headers"), S.CORRELATION_HEADER)
+    enriched = decode.decode(read_messages(spark, f"{root}/latest").select("value"), latest)
+    stages = {
+        "raw_messages": read_messages(spark, f"{root}/raw").select(by_header.alias("id")),
+        "dead_letters": read_messages(spark, f"{root}/invalid").select(by_header.alias("id")),
+        "enriched_messages": enriched.select(F.col("record.metadata.correlation_id").alias("id")),
+        "archived_records": avro_archive.read_raw_records(spark, f"{root}/archive")
+        .select(by_header.alias("id"))}
+    held = reduce(DataFrame.union, [ids.withColumn("stage", F.lit(name))
+                                    for name, ids in stages.items()])
+    counts = held.groupBy("id").agg(*[F.count_if(F.col("stage") == name).alias(name)
+                                      for name in stages])
+    return (requests.select("request_id", ingest.correlation_id(F.col("request_id")).alias("id"))
+            .join(counts, "id", "left")
+            .select("request_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in stages]))

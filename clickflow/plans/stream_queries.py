@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.session import ensure_utc, work_dir
+from clickflow.operators import pipeline
+from clickflow.sources import avro_archive
 from clickflow.sources.catalog import Resolved
-from clickflow.sources.tables import read_catalog, table_path
+from clickflow.sources.tables import (read_catalog, read_messages, read_requests, read_topic,
+                                      table_path)
 from clickflow.streaming import jobs
 
 
@@ -59,7 +62,7 @@ def unique_users_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_unique_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Every published update of the daily count archived as JSON under its
-    day folder, hour 00; returns the archived updates."""
+    day folder, hour 00; returns the last archived update of each day."""
     latest = _resolved(spark, folder, S.LATEST_SUBJECT)
     root = work_dir(spark, "unique_users_archive")
     run = jobs.unique_users_stream(spark, table_path(folder, "latest_messages"),
@@ -68,7 +71,9 @@ def archive_unique_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_available(run)
     schema = ("TIMESTAMP string, UNIQUE_USERS long, update_batch long, "
               "year string, month string, day string, hour string, batch_id long")
-    return spark.read.schema(schema).json(f"{root}/archive")
+    updates = spark.read.schema(schema).json(f"{root}/archive")
+    last = F.max_by(F.struct("UNIQUE_USERS", "year", "month", "day", "hour"), "update_batch")
+    return updates.groupBy("TIMESTAMP").agg(last.alias("last")).select("TIMESTAMP", "last.*")
 
 
 def stream_dedup_event_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +120,71 @@ SELECT DISTINCT key, value, topic, partition, "offset", timezone('UTC', timestam
 FROM raw_messages
 WHERE timestamp >= TIMESTAMPTZ '2026-03-16 00:00:00+00'
 """
+
+
+def archive_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw and invalid topics archived as streams; returns the place of every
+    archived message and the UTC hour of its event (null for dead letters)."""
+    raw = _resolved(spark, folder, S.RAW_SUBJECT)
+    root = work_dir(spark, "archive_topics")
+    jobs.run_available(jobs.archive_raw_stream(
+        spark, table_path(folder, "raw_messages"), f"{root}/raw", f"{root}/raw-progress", raw))
+    jobs.run_available(jobs.archive_invalid_stream(
+        spark, table_path(folder, "invalid_messages"), f"{root}/invalid",
+        f"{root}/invalid-progress"))
+    return archived_places(spark, f"{root}/raw", f"{root}/invalid", raw)
+
+
+def archived_places(spark: SparkSession, raw_archive: str, invalid_archive: str,
+                    raw: Resolved) -> DataFrame:
+    """source, partition, offset and event_hour of all messages in two archives."""
+    hour = F.try_to_timestamp(F.concat_ws("-", *avro_archive.FOLDERS), F.lit("yyyy-MM-dd-HH"))
+    events = avro_archive.read_archive(spark, raw_archive, raw.newest).select(
+        F.lit("raw").alias("source"), "partition", "offset", hour.alias("event_hour"))
+    letters = (avro_archive.read_json_lines(spark, invalid_archive)
+               .select(F.from_json("line", "partition int, offset long").alias("at"))
+               .select(F.lit("invalid").alias("source"), "at.partition", "at.offset",
+                       F.lit(None).cast("timestamp").alias("event_hour")))
+    return events.union(letters)
+
+
+def topic_tail_from_latest(spark: SparkSession, folder: str, start: str = "2026-03-16 00:00:00",
+                           stop: str = "2026-03-22 00:00:00") -> DataFrame:
+    """Messages that reach the raw topic after a stream has first started at its
+    end, at message time ``start``; the stream is down from ``stop`` on and then
+    starts again."""
+    ensure_utc(spark)
+    root = work_dir(spark, "topic_tail")
+    messages, at = read_topic(spark, folder, "raw_messages"), F.col("timestamp")
+    first, second = (F.to_timestamp(F.lit(t)) for t in (start, stop))
+
+    def follow():
+        jobs.run_available(jobs.tail_from_latest(spark, f"{root}/topic", f"{root}/out",
+                                                 f"{root}/progress"))
+
+    messages.where(at < first).write.mode("append").parquet(f"{root}/topic")
+    follow()
+    messages.where((at >= first) & (at < second)).write.mode("append").parquet(f"{root}/topic")
+    follow()
+    messages.where(at >= second).write.mode("append").parquet(f"{root}/topic")
+    follow()
+    return read_messages(spark, f"{root}/out").select("partition", "offset", "timestamp", "value")
+
+
+def request_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """All request bodies taken through the whole flow, with what every topic and
+    the archive then hold for each request."""
+    raw = _resolved(spark, folder, S.RAW_SUBJECT)
+    latest = _resolved(spark, folder, S.LATEST_SUBJECT)
+    root = work_dir(spark, "request_trace")
+    requests = read_requests(spark, folder)
+    pipeline.write_ingest_batch(requests, raw, f"{root}/raw", f"{root}/invalid", f"{root}/status", 0)
+    for run in (
+            jobs.enrich_stream(spark, f"{root}/raw", f"{root}/latest", f"{root}/quarantine",
+                               f"{root}/enrich-progress", raw, latest),
+            jobs.archive_raw_stream(spark, f"{root}/raw", f"{root}/archive",
+                                    f"{root}/archive-progress", raw)):
+        jobs.run_available(run)
+    jobs.run_available(jobs.unique_users_stream(spark, f"{root}/latest", f"{root}/unique-users", None,
+                                                f"{root}/unique-progress", latest))
+    return pipeline.trace(spark, requests, latest, root)

@@ -10,7 +10,8 @@ from clickflow import schemas as S
 from clickflow.functions import avro, eventtime, frames, headers, validation
 from clickflow.functions.strict_json import strict_json
 from clickflow.operators import decode as D
-from clickflow.operators import ingest, uniques
+from clickflow.operators import ingest, pipeline, uniques
+from clickflow.session import cut, work_dir
 from clickflow.sources.catalog import Resolved
 from clickflow.sources.tables import read_catalog, read_topic
 
@@ -24,9 +25,12 @@ def _raw(spark: SparkSession, folder: str) -> Resolved:
 
 def decode_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw message decoded by its writer schema and shown under the
-    newest raw schema, with a status for messages that cannot be decoded."""
-    events = D.raw_events(read_topic(spark, folder, "raw_messages"), _raw(spark, folder),
-                          keep_bad=True, extra=())
+    newest raw schema, with a status for messages that cannot be decoded; those
+    also go to a quarantine table."""
+    events = cut(D.raw_events(read_topic(spark, folder, "raw_messages"), _raw(spark, folder),
+                              keep_bad=True, extra=("value", "headers")))
+    pipeline.write_quarantine(events.drop("timestamp").withColumnRenamed("message_time", "timestamp"),
+                              work_dir(spark, "undecodable"))
     return events.select("partition", "offset", "status", *EVENT_COLUMNS)
 
 
@@ -176,7 +180,8 @@ def invalid_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _payload_verdicts(msgs: DataFrame) -> DataFrame:
-    v = F.try_parse_json(strict_json(F.col("value").cast("string")))
+    text = F.col("value").cast("string")
+    v = F.try_parse_json(strict_json(F.when(F.is_valid_utf8(text), text)))
     return (msgs.withColumn("v", v)
             .withColumn("error", validation.first_error(F.col("v"), ingest.RAW_V1)))
 
@@ -191,17 +196,19 @@ def dead_letter_field_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_letter_revalidation(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters that pass the current raw schema, re-encoded as framed
-    Avro for replay into the raw topic."""
+    Avro and published to a raw topic folder."""
     raw = _raw(spark, folder)
     checked = _payload_verdicts(_dead_letters(spark, folder)
                                 .select("partition", "offset", "value", "headers"))
     passed = (checked.where(F.col("error").isNull())
               .withColumn("event", validation.conform(F.col("v"), raw.newest)))
     encoded = avro.with_avro_value(passed, F.col("event"), raw.newest, "framed", raw.newest_id)
-    return encoded.select(
+    mended = cut(encoded.select(
         "partition", "offset",
         headers.last_header(F.col("headers"), S.CORRELATION_HEADER).alias("correlation_id"),
-        F.col("framed").alias("value"))
+        F.col("framed").alias("value")))
+    pipeline.republish(mended, work_dir(spark, "raw_topic"), 0)
+    return mended
 
 
 # ------------------------------------------------------------ reference SQL

@@ -27,3 +27,9 @@ def filesystem(path: str):
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table written by Spark is there and complete."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

@@ -31,6 +31,11 @@ def read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name, S.ENVELOPE)
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A topic folder that a job of this library writes, with the envelope schema."""
+    return spark.read.schema(S.ENVELOPE).parquet(path).select(*S.ENVELOPE.names)
+
+
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "collect_requests", S.REQUESTS)
 

@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import schemas as S
 from clickflow.functions import avro, eventtime, headers, text
+from clickflow.operators import archive, pipeline
 from clickflow.operators import decode as D
-from clickflow.operators import pipeline
+from clickflow.sources import avro_archive
 from clickflow.sources.catalog import Resolved
+from clickflow.streaming import places
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -65,17 +67,65 @@ def _batch_writer(sink: str, fmt: str = "parquet"):
 # ------------------------------------------------------------ replay
 
 
+def _once(stream: DataFrame, checkpoint: str, trigger: dict, write) -> StreamingQuery:
+    """Start a query that gives ``write`` every place of a topic once.  The places
+    seen are kept beside Spark's own progress, so both restart together."""
+    ledger = f"{checkpoint}/places"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write(places.unseen(batch, ledger, batch_id), batch_id)
+        places.remember(batch, ledger, batch_id)
+
+    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
 def replay_from_time(spark: SparkSession, source: str, sink: str, checkpoint: str,
                      start: str,
         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Replay a topic from message time ``start`` on: every (partition,
     offset) once, all columns unchanged, headers included."""
-    stream = (topic_stream(spark, source)
-              .where(F.col("timestamp") >= F.to_timestamp(F.lit(start)))
-              .dropDuplicates(["partition", "offset"]))
-    return (stream.writeStream.foreachBatch(_batch_writer(sink))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    stream = topic_stream(spark, source).where(F.col("timestamp") >= F.to_timestamp(F.lit(start)))
+    return _once(stream, checkpoint, trigger, _batch_writer(sink))
+
+
+def tail_from_latest(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                     trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Follow a topic from its latest messages on: what it holds at the first start
+    is skipped, all that arrives later is written once, also what arrives while the
+    query is stopped.  The first start is noted before any message is read."""
+    places.start_after(spark.read.schema(S.ENVELOPE).parquet(source).select("partition", "offset"),
+                       f"{checkpoint}/places")
+    return _once(topic_stream(spark, source), checkpoint, trigger, _batch_writer(sink))
+
+
+# ------------------------------------------------------------ archives
+
+#: Batches of a service that archives: its files close after two minutes.
+TWO_MINUTES = {"processingTime": "2 minutes"}
+
+
+def archive_raw_stream(spark: SparkSession, source: str, path: str, checkpoint: str, raw: Resolved,
+                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Archive decodable messages as they arrive under the UTC hour of their
+    event, and the others in the archive's quarantine.  Every micro-batch closes
+    its files and enters them in the archive's log under its own name."""
+    avro_archive.write_archive(archive.archive_rows(spark.createDataFrame([], S.ENVELOPE), raw)[0],
+                               path, raw.writers, run="begin")
+    return _once(topic_stream(spark, source), checkpoint, trigger,
+                 lambda batch, batch_id: archive.archive_topic(spark, batch, raw, path,
+                                                               run=f"batch-{batch_id}"))
+
+
+def archive_invalid_stream(spark: SparkSession, source: str, path: str, checkpoint: str,
+                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Archive dead letters as they arrive, as JSON lines under the UTC hour in
+    which they are processed."""
+    avro_archive.write_archive(archive.dead_letter_lines(spark.createDataFrame([], S.ENVELOPE)),
+                               path, {}, run="begin")
+    return _once(topic_stream(spark, source), checkpoint, trigger,
+                 lambda batch, batch_id: avro_archive.write_archive(
+                     archive.dead_letter_lines(batch), path, {}, run=f"batch-{batch_id}"))
 
 
 # ------------------------------------------------------------ enrichment
@@ -87,7 +137,7 @@ def enriched(stream: DataFrame, raw: Resolved, latest: Resolved) -> DataFrame:
     Adds ``reason`` (null when the message is enriched) and ``value`` (the
     framed Avro of the event plus metadata under the newest enriched
     schema)."""
-    decoded = D.decode(D.distinct_offsets(stream), raw)
+    decoded = D.decode(stream, raw)
     cid = headers.last_header(F.col("headers"), S.CORRELATION_HEADER)
     with_meta = (decoded.withColumn("correlation_id", cid)
                  .withColumn("reason", F.when(F.col("status") != "ok", F.col("status"))
@@ -110,10 +160,8 @@ def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stream the raw topic into the enriched topic folder (keyless, no
     headers), quarantining undecodable or uncorrelated messages."""
-    stream = enriched(topic_stream(spark, source), raw, latest)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = enriched(messages, raw, latest).persist()
         good = batch.where(F.col("reason").isNull()).select(
             F.lit(None).cast("binary").alias("key"),
             F.col("enriched_value").alias("value"), F.lit(latest_topic).alias("topic"),
@@ -128,9 +176,7 @@ def enrich_stream(spark: SparkSession, source: str, sink: str, quarantine: str,
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
-    return (stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    return _once(topic_stream(spark, source), checkpoint, trigger, write)
 
 
 # ------------------------------------------------------------ unique users
@@ -172,7 +218,7 @@ def unique_users_stream(spark: SparkSession, source: str, sink: str, archive: st
                              F.date_format(day, "yyyy").alias("year"),
                              F.date_format(day, "MM").alias("month"),
                              F.date_format(day, "dd").alias("day"),
-                             F.lit("00").alias("hour"))
+                             F.when(day.isNotNull(), "00").alias("hour"))
              .write.mode("overwrite").option("maxRecordsPerFile", 1000)
              .partitionBy("year", "month", "day", "hour")
              .json(f"{archive}/batch_id={batch_id}"))

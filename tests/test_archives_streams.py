@@ -65,13 +65,19 @@ def test_backfill_is_idempotent(spark, sf001):
     assert sorted(after.select("partition", "offset").collect()) == sorted(before)
 
 
-def test_hour_range_reads_only_its_folders(spark, sf001):
+def test_hour_range_reads_only_its_folders(spark, sf001, scratch):
     df = archive_queries.raw_archive_hour_range(spark, sf001, "2026-03-20 00:00:00",
                                                 "2026-03-21 00:00:00")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
-    hours = {r.hour for r in df.select("hour").distinct().collect()}
-    assert all(h.day == 20 and h.month == 3 for h in hours)
+    rows = df.collect()
+    assert rows and all(r.hour.strftime("%Y-%m-%d") == "2026-03-20" for r in rows)
+    resolved = Resolved(read_catalog(spark, sf001), S.RAW_SUBJECT)
+    archive.archive_topic(spark, read_topic(spark, sf001, "raw_messages"), resolved, scratch)
+    for name in glob.glob(f"{scratch}/year=*/**/*.avro", recursive=True):
+        if "month=03/day=20" not in name:
+            open(name, "w").close()  # a read of this file would now fail
+    found = archive.read_archive(spark, scratch, resolved, archive.hour_range_filter(
+        "2026-03-20 00:00:00", "2026-03-21 00:00:00"))
+    assert found.count() == len(rows)
 
 
 def _split_dump(spark, folder, name, target, parts):
