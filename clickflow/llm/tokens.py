@@ -39,19 +39,50 @@ def load_tokenizer(path: str):
 
 
 def _plain(text: str) -> bool:
-    """Whether every space and line feed stands alone and follows a word."""
+    """Whether every line feed and every space stands alone and, but for a
+    space at the start, follows a word."""
     return not ("  " in text or " \n" in text or "\n\n" in text or "\n " in text
-                or text[:1] in (" ", "\n") or RARE_SPACE.search(text))
+                or text[:1] == "\n" or RARE_SPACE.search(text))
+
+
+def _latin(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
+#: Printable stand-ins that byte-level tokenizers use for the 256 bytes.
+_BYTES = {b: chr(b) for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
+_BYTES |= {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in _BYTES)}
+
+
+def _stand_ins(word: str) -> str:
+    return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTES)
 
 
 class PieceEncoder:
-    """Ids of texts, as 32-bit numbers in bytes."""
+    """Ids of texts, as 32-bit numbers in bytes.
+
+    Words of Latin letters go straight to the tokenizer's model, once for each
+    normal form, if the tokenizer takes such words whole.  All else goes through
+    the whole tokenizer."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # by the word alone, for " " + word
+        self.words: dict[str, bytes] = {}  # by the normal form, for " " + word
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.lead = self._lead()
+
+    def _lead(self) -> str | None:
+        """What the tokenizer puts before a word that follows a space; None if
+        it does not take words of Latin letters whole."""
+        splitter = self.tokenizer.pre_tokenizer
+        found = [w for w, _ in splitter.pre_tokenize_str(" ab \u00e9Zz")] if splitter else []
+        for lead in ("", _BYTES[32]):
+            if found == [lead + "ab", lead + _stand_ins("\u00e9Zz")]:
+                return lead
+        return None
 
     def _encode_new(self, known: dict[str, bytes], new: dict[str, str]) -> None:
         names, texts = list(new), list(new.values())
@@ -61,30 +92,48 @@ class PieceEncoder:
             for piece, encoding in zip(names[start:start + 10_000], found):
                 known[piece] = array("I", encoding.ids).tobytes()
 
-    def _learn(self, known: dict[str, bytes], pieces: list[str], whole: list[str],
-               split: bool = True) -> None:
-        """Encode the pieces that are not known yet; ``whole`` has them in full.
-        With ``split``, punctuation after a word is encoded on its own."""
-        new = {piece: text for piece, text in zip(pieces, whole) if piece not in known}
-        if len(self.known) + len(self.spaced) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = dict(zip(pieces, whole))
-        ended = {}
-        for piece in list(new) if split else []:
-            stem = piece.rstrip(string.punctuation)
-            # A mark that normalising splits off its letter would join the end.
-            last = stem[-1:].lower()[-1:]
-            if last.isalnum() and stem[-1] < "\u0250" and len(stem) < len(piece):
-                end = piece[len(stem):]
-                ended[piece] = stem, end
-                text = new.pop(piece)
-                if stem not in known:
-                    new[stem] = text[:-len(end)]
-                if end not in self.known:
-                    self._encode_new(self.known, {end: end})
-        self._encode_new(known, new)
-        for piece, (stem, end) in ended.items():
-            known[piece] = known[stem] + self.known[end]
+    def _encode_words(self, words: list[str]) -> list[bytes | None]:
+        """Ids of words of Latin letters that follow a space; None for those
+        whose normal form is no such word."""
+        if self.normalizer and words:
+            words = self.normalizer.normalize_str(" ".join(words)).split(" ")
+        out = []
+        for word in words:
+            ids = self.words.get(word)
+            if ids is None and _latin(word):
+                tokens = self.model.tokenize(self.lead + _stand_ins(word))
+                ids = self.words[word] = array("I", [t.id for t in tokens]).tobytes()
+            out.append(ids)
+        return out
+
+    def _make_room(self, new: int) -> None:
+        if len(self.known) + len(self.spaced) + len(self.words) + new > KNOWN_PIECES:
+            self.known.clear()
+            self.spaced.clear()
+            self.words.clear()
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode the words of a text, each after a space or, if it begins with
+        one, a line feed.  Punctuation after a word is encoded on its own."""
+        self._make_room(len(words))
+        names, ends, stems, rest = [], [], [], {}
+        for word in set(words).difference(self.spaced):
+            # Where a space leaves no trace, a line feed leaves none either.
+            bare = word[1:] if word[:1] == "\n" and not self.lead else word
+            stem = bare.rstrip(string.punctuation)
+            if self.lead is not None and _latin(stem):
+                names.append(word)
+                ends.append(bare[len(stem):])
+                stems.append(stem)
+            else:
+                rest[word] = word if word[:1] == "\n" else " " + word
+        self._encode_new(self.known, {end: end for end in ends if end not in self.known})
+        for word, end, ids in zip(names, ends, self._encode_words(stems)):
+            if ids is None:
+                rest[word] = word if word[:1] == "\n" else " " + word
+            else:
+                self.spaced[word] = ids + self.known[end] if end else ids
+        self._encode_new(self.spaced, rest)
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -92,14 +141,25 @@ class PieceEncoder:
         if _plain(text) and not any(token in text for token in self.special):
             first, *words = text.replace("\n", " \n").split(" ")
             try:
-                return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
+                ids = b"".join(map(self.spaced.__getitem__, words))
             except KeyError:
-                self._learn(self.known, [first], [first])
-                self._learn(self.spaced, words, [w if w[:1] == "\n" else " " + w for w in words])
-                return self.known[first] + b"".join(map(self.spaced.__getitem__, words))
+                self._learn_words(words)
+                ids = b"".join(map(self.spaced.__getitem__, words))
+            return self.encode_piece(first) + ids if first else ids
         pieces = PIECE.findall(text)
-        self._learn(self.known, pieces, pieces, split=False)
-        return b"".join(map(self.known.__getitem__, pieces))
+        try:
+            return b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:
+            self._make_room(len(pieces))
+            self._encode_new(self.known, {p: p for p in pieces if p not in self.known})
+            return b"".join(map(self.known.__getitem__, pieces))
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece at the start of a text."""
+        if piece not in self.known:
+            self._make_room(1)
+            self._encode_new(self.known, {piece: piece})
+        return self.known[piece]
 
 
 @lru_cache(maxsize=2)
