@@ -17,6 +17,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def free_name(name: str, table: DataFrame) -> str:
+    """``name``, made longer until ``table`` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def total(values: Column) -> Column:
     """Sum of an array of longs; 0 for an empty one."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)

@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.expressions import SPACE, let
+from clickflow.llm.expressions import SPACE, free_name, let
 from clickflow.session import checkpoint_root
 
 #: Words of an aligned block that is deleted.
 BLOCK_WORDS = 20
-#: After a line feed, after white space behind a full stop, question or
-#: exclamation mark (also one with a closing quote), or after a wide one.
-PART_END = r"""(?<=\n)|(?<=[.!?…]["'”’»)]?[ \t]{1,4})(?![ \t\n])|(?<=[。！？])(?![。！？”’」』\n])"""
+#: What ends a part: a line feed, white space behind a full stop, question or
+#: exclamation mark (also one with a closing quote), or a wide mark.
+PART_END = r"""\n|[.!?…]["'”’»)]?[ \t]{1,4}(?![ \t\n])|[。！？](?![。！？”’」』\n])"""
+#: Stands for the ends while a text is cut.
+MARK = "\x01"
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -121,7 +123,10 @@ def shared_lines(a: list, b: list, words: list[int], least: int = BLOCK_WORDS) -
 
 def _lines(text: Column) -> Column:
     """Parts of a text, each with the line feed or white space that ends it."""
-    return F.split(F.coalesce(text, F.lit("")), PART_END)
+    text = F.coalesce(text, F.lit(""))
+    # Looking back from every character takes twice as long as marking the ends.
+    marked = F.split(F.regexp_replace(text, PART_END, "$0" + MARK), MARK)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, f"(?<={PART_END})")).otherwise(marked)
 
 
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -186,18 +191,23 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Da
 
     Later documents are those with a larger doc_id.  Rows without doc_id or text
     stay as they are.  Rows that share a doc_id lose the same lines by place, so
-    they should be equal."""
+    they should be equal.  An empty table gives an empty one.  Other columns may
+    have any name; one named ``_n_removed`` is replaced."""
+    drop = free_name("_drop", docs)
     drops = repeated_lines(docs, block_words).select(
-        F.col("doc_id").alias("_id"), F.col("drop").alias("_drop")).checkpoint()
-    kept = F.filter(_lines(F.col("text")),
-                    lambda _, i: ~F.coalesce(F.get(F.col("_drop"), i), F.lit(False)))
-    # What stood before a deleted end no longer needs its separator.
-    ends = F.size(_lines(F.col("text"))) == F.size("_drop")
-    joined = F.array_join(kept, "")
-    text = F.when(F.col("_drop").isNull(), F.col("text")).when(
-        ends, F.regexp_replace(joined, r"[ \t\n]\z", "")).otherwise(joined)
-    removed = F.coalesce(F.size(F.filter("_drop", lambda x: x)), F.lit(0)).cast("long")
+        F.col("doc_id").alias("_id"), F.col("drop").alias(drop)).checkpoint()
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_join(F.filter(
+            lines, lambda _, i: ~F.coalesce(F.get(F.col(drop), i), F.lit(False))), "")
+        # What stood before a deleted end no longer needs its separator.
+        return F.when(F.size(lines) == F.size(drop),
+                      F.regexp_replace(kept, r"[ \t\n]\z", "")).otherwise(kept)
+
+    text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(let(_lines(F.col("text")), rest))
+    removed = F.coalesce(F.size(F.filter(drop, lambda x: x)), F.lit(0)).cast("long")
     return (docs.join(drops, docs["doc_id"] == drops["_id"], "left")
-            .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
-                    F.when(F.col("_drop").isNull(), 0).otherwise(removed).cast("long")
+            .select(*[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns
+                      if c != "_n_removed"],
+                    F.when(F.col(drop).isNull(), 0).otherwise(removed).cast("long")
                     .alias("_n_removed")))

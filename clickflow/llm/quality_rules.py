@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.expressions import SPACE, dense, let, total, words
+from clickflow.llm.expressions import SPACE, dense, free_name, let, total, words
 from clickflow.session import checkpoint_root
 
 TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]+"
@@ -125,8 +125,10 @@ def verdict(text: Column, ratios: Column, threshold: float = THRESHOLD,
 def judged(docs: DataFrame, trusted: DataFrame, cells: int = CELLS) -> DataFrame:
     """``docs`` with all its columns and a struct column ``_quality``: the
     verdict on every row's text.  ``trusted`` holds the ids of documents known
-    to be good."""
-    ratios = log_ratios(docs, trusted, cells)
-    return docs.select("*", ratios.alias("_log_ratios")).select(
-        *[docs[c] for c in docs.columns],
-        verdict(F.col("text"), F.col("_log_ratios"), cells=cells).alias("_quality"))
+    to be good.  Other columns may have any name; one named ``_quality`` is
+    replaced."""
+    ratios = free_name("_log_ratios", docs)
+    table = docs.select("*", log_ratios(docs, trusted, cells).alias(ratios))
+    return table.select(
+        *[table[f"`{c}`"] for c in docs.columns if c != "_quality"],
+        verdict(F.col("text"), F.col(ratios), cells=cells).alias("_quality"))

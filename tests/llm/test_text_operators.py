@@ -174,3 +174,30 @@ def test_archives_give_the_payloads_back(spark, scratch):
         again = html == long and page_id != 3
         assert (row.record_type, row.refers_to) == (("revisit", 3) if again else ("response", None))
         assert row.payload == (None if again else raw)
+
+
+def test_columns_of_any_name_are_kept(spark):
+    passage = " ".join(f"w{i}" for i in range(25)) + "\n"
+    rows = [(1, passage + "first", 1, "a", "x"), (2, "second\n" + passage, 2, "b", "y"),
+            (3, None, 3, "c", None)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, _drop int, `dotted.name` string, _log_ratios string")
+    cut = {r[0]: r for r in line_alignment.remove_repeated_lines(docs).collect()}
+    assert cut[1] == (*rows[0], 0)
+    assert cut[2] == (2, "second\n", 2, "b", "y", 1)
+    assert cut[3] == (*rows[2], 0)
+    judged = quality_rules.judged(docs, spark.createDataFrame([(1,)], "doc_id long"))
+    assert judged.columns == [*docs.columns, "_quality"]
+    assert sorted(tuple(r)[:5] for r in judged.collect()) == rows
+
+
+def test_parts_are_cut_alike_with_and_without_the_mark(spark):
+    texts = ['One. Two!" Three\n\nfour.   five.', "x。y。”z\n", "", " \n. a", "a$0. \\b? c"]
+    rows = [(t, t + "\x01") for t in texts]
+    parts = spark.createDataFrame(rows, "a string, b string").select(
+        "a", line_alignment._lines(F.col("a")).alias("fast"),
+        line_alignment._lines(F.col("b")).alias("slow")).collect()
+    for row in parts:
+        assert "".join(row.fast) == row.a
+        assert "".join(row.slow) == row.a + "\x01"
+        assert "".join(row.slow[:-1]) == "".join(row.fast[:-1])
