@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.manifests import file_tasks
 from clickflow.llm.tokens import load_tokenizer, piece_encoder
 from clickflow.sources.files import filesystem, qualified
 
@@ -163,7 +164,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     root = qualified(spark, folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = (spark.read.parquet(f"{root}/manifest")
-             .select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base")))
+             .select("part", "file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base")))
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def read(batches):
@@ -186,5 +187,5 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
                             schema=schema)
                         low = high
 
-    return (files.repartition(F.col("file"))
+    return (file_tasks(files)
             .mapInArrow(read, "doc_id long, start long, ids binary"))

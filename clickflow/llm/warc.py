@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.manifests import file_tasks
 from clickflow.session import checkpoint_root
 from clickflow.sources.files import filesystem, qualified
 
@@ -117,6 +118,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
               .where("n > 1").select("digest", "first").checkpoint())
 
     def write(batches):
+        from pyspark import TaskContext
         store, base = filesystem(root)
         name, stream = f"{uuid.uuid4().hex}.warc.gz", None
         for batch in batches:
@@ -130,12 +132,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
         if stream:
             stream.write(gzip.flush())
             stream.close()
-            yield pa.RecordBatch.from_pylist([{"file": name}])
+            yield pa.RecordBatch.from_pylist([{
+                "part": TaskContext.get().partitionId(), "file": name}])
 
     refers = F.when(F.col("first") != F.coalesce("page_id", F.col("first") - 1), F.col("first"))
     (rows.join(shared, "digest", "left")
      .select("page_id", "url", "html", "digest", refers.alias("refers_to"))
-     .mapInArrow(write, "file string").write.parquet(f"{root}/manifest"))
+     .mapInArrow(write, "part long, file string").write.parquet(f"{root}/manifest"))
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
@@ -148,7 +151,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
     def rewrite(batches):
         (store, base), (new_store, new_base) = filesystem(start), filesystem(end)
         for batch in batches:
-            for name in batch["file"].to_pylist():
+            for part, name in zip(batch["part"].to_pylist(), batch["file"].to_pylist()):
                 new_store.create_dir(new_base, recursive=True)
                 new, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                 with (store.open_input_stream(f"{base}/{name}", compression=None) as stream,
@@ -163,10 +166,10 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
                             "record_id": fields["warc-record-id"],
                             "type": fields["warc-type"]}).encode() + b"\n")
                         offset += len(member)
-                yield pa.RecordBatch.from_pylist([{"file": new}])
+                yield pa.RecordBatch.from_pylist([{"part": part, "file": new}])
 
-    (spark.read.parquet(f"{start}/manifest").repartition(F.col("file"))
-     .mapInArrow(rewrite, "file string").write.parquet(f"{end}/manifest"))
+    (file_tasks(spark.read.parquet(f"{start}/manifest"))
+     .mapInArrow(rewrite, "part long, file string").write.parquet(f"{end}/manifest"))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +212,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return (spark.read.parquet(f"{root}/manifest").repartition(F.col("file"))
+    return (file_tasks(spark.read.parquet(f"{root}/manifest"))
             .mapInArrow(read, "page_id long, url string, record_type string, payload binary, "
                               "payload_bytes long, payload_digest string, refers_to long"))
