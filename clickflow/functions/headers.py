@@ -44,10 +44,11 @@ def header_count(headers: Column) -> Column:
 
 
 def headers_to_map(headers: Column) -> Column:
-    """Text-to-text map of the headers; for a repeated key the last wins."""
-    keep = F.filter(
-        headers,
-        lambda h, i: ~F.exists(F.slice(headers, i + 2, F.size(headers)),
-                               lambda later: later["key"] == h["key"]))
-    return F.map_from_entries(F.transform(
-        keep, lambda h: F.struct(h["key"], h["value"].cast("string"))))
+    """Text-to-text map of the headers; for a repeated key the last wins, even
+    with a null value.  Headers without a key are left out; a null list gives
+    null."""
+    named = F.filter(headers, lambda h: h["key"].isNotNull())
+    keys = F.array_distinct(F.transform(named, lambda h: h["key"]))
+    return F.map_from_arrays(keys, F.transform(
+        keys, lambda key: F.element_at(F.filter(named, lambda h: h["key"] == key), -1)["value"]
+        .cast("string")))

@@ -107,6 +107,58 @@ def request_status(requests: DataFrame, schema: dict = RAW_V1) -> DataFrame:
         "received_at")
 
 
+def unknown_fields(requests: DataFrame, schema: dict) -> DataFrame:
+    """Keys that clients send and ``schema`` does not name, by the record that
+    should hold them: record ('root' or 'event'), field, elements, requests,
+    first_received_at and last_received_at.
+
+    Elements count whether valid or not, each key once for each element.  Keys
+    are counted within their request before the exchange, so a key that nearly
+    all clients send is spread over all tasks."""
+    event = next(f for f in schema["fields"] if f["name"] == "event")
+    known = {"root": [f["name"] for f in schema["fields"]],
+             "event": [f["name"] for f in S.unwrap(event["type"])[0]["fields"]]}
+
+    def unknown(record: str, text: Column) -> Column:
+        keys = F.filter(F.json_object_keys(text), lambda key: ~key.isin(known[record]))
+        return F.transform(F.coalesce(keys, F.array().cast("array<string>")),
+                           lambda key: F.struct(F.lit(record).alias("record"), key.alias("field")))
+
+    inner = F.to_json(F.variant_get(F.try_parse_json("element"), "$.event", "variant"))
+    found = (with_elements(requests.select("request_id", "received_at", "body"))
+             .select("request_id", "received_at", F.explode("elements").alias("element"))
+             .select("request_id", "received_at", F.explode(F.concat(
+                 unknown("root", F.col("element")), unknown("event", inner))).alias("key")))
+    return (found.groupBy("key.record", "key.field")
+            .agg(F.count(F.lit(1)).alias("elements"),
+                 F.countDistinct("request_id").alias("requests"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at")))
+
+
+def error_class(error: Column) -> Column:
+    """Struct (field, problem) that a dead letter's error text names.
+
+    problem is missing, null, type or other, and null without a text; field is
+    null where the text names none."""
+    def named(pattern: str) -> Column:
+        return F.regexp_extract(error, pattern, 1)
+
+    def of(field: Column, problem: str | None) -> Column:
+        return F.struct(field.cast("string").alias("field"),
+                        F.lit(problem).cast("string").alias("problem"))
+
+    missing = named(r"\A(\S+) is a required field\z")
+    null = named(r"\A(\S+) must not be null\z")
+    wrong = named(r"(?s)\A.* do not match .* on field (\S+)\z")
+    return (F.when(error.isNull(), of(F.lit(None), None))
+            .when(missing != "", of(missing, "missing"))
+            .when(null != "", of(null, "null"))
+            .when(wrong != "", of(wrong, "type"))
+            .when(error.endswith(" is not a mapping"), of(F.lit("not_object"), "type"))
+            .otherwise(of(F.lit(None), "other")))
+
+
 def ingest(requests: DataFrame, raw_schema: dict, raw_schema_id: int,
            rules: dict | None = None) -> DataFrame:
     """Route every element of every counted body to the raw or invalid topic.

@@ -98,3 +98,31 @@ def page_moves(events: DataFrame, gap_seconds: int = 1800,
                        & (F.col("t") - F.col("prev_t") <= gap_seconds * 1_000_000))
     return (moves.groupBy(F.col("prev_page").alias("src"), F.col("page").alias("dst"))
             .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def last_touch(events: DataFrame, key: str = "customer_id", time_col: str = "event_time",
+               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Credit every order to the host that last brought its customer.
+
+    ``events`` has ``key``, ``time_col``, the boolean ``is_order`` and ``host``,
+    null where the event came from no other site.  An order takes the latest host
+    at or before its time, of several at one time the first in byte order, and
+    null without one.  Returns host, orders and customers (distinct)."""
+    moments = _narrow(
+        events.where(F.col("is_order") | F.col("host").isNotNull())
+        .groupBy(key, F.unix_micros(time_col).alias("t"))
+        .agg(F.min("host").alias("host"), F.count(F.when(F.col("is_order"), 1)).alias("orders"))
+        .withColumn("bucket", F.floor(F.col("t") / (bucket_seconds * 1_000_000))))
+    so_far = (Window.partitionBy(key, "bucket").orderBy("t")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    buckets_before = (Window.partitionBy(key).orderBy("bucket")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    latest = F.max_by("host", F.when(F.col("host").isNotNull(), F.col("t")))
+    handed = (moments.groupBy(key, "bucket").agg(latest.alias("latest"))
+              .select(key, "bucket",
+                      F.last("latest", ignorenulls=True).over(buckets_before).alias("earlier")))
+    credited = (moments.withColumn("host", F.last("host", ignorenulls=True).over(so_far))
+                .where("orders > 0").join(handed, [key, "bucket"])
+                .withColumn("host", F.coalesce("host", "earlier")))
+    return credited.groupBy("host").agg(F.sum("orders").alias("orders"),
+                                        F.countDistinct(key).alias("customers"))

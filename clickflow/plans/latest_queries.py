@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
-from clickflow.functions import eventtime
+from clickflow.functions import eventtime, text
 from clickflow.operators import decode as D
 from clickflow.operators import graphs, heavy_hitters, reports, sessions, uniques
 from clickflow.session import work_dir
@@ -237,3 +237,13 @@ def session_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count(F.when(F.col("ordered"), 1)).alias("converting"))
             .withColumn("conversion", F.col("converting") / F.col("sessions")))
+
+
+def order_referrer_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of known customers by the site that last brought the customer to
+    the shop."""
+    events = latest(spark, folder).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", eventtime.event_time(F.col("timestamp")).alias("event_time"),
+        F.coalesce(text.event_type(F.col("type")) == "placed_order", F.lit(False))
+        .alias("is_order"), text.referrer_host(F.col("referrer")).alias("host"))
+    return sessions.last_touch(events.where(F.col("event_time").isNotNull()))

@@ -76,6 +76,14 @@ def raw_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     return uniques.daily_unique_users(events)
 
 
+def message_header_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers of each raw message as a map, for lookups by name."""
+    msgs = D.distinct_offsets(read_topic(spark, folder, "raw_messages")
+                              .select("partition", "offset", "headers"))
+    return msgs.select("partition", "offset",
+                       headers.headers_to_map(F.col("headers")).alias("headers"))
+
+
 def schema_version_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages per UTC message day and writer schema id."""
     msgs = D.distinct_offsets(read_topic(spark, folder, "raw_messages")
@@ -194,6 +202,18 @@ def dead_letter_field_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return checked.groupBy(field.alias("field")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+def dead_letter_error_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters by the field and problem that their error text names, beside
+    the field that their payload breaks."""
+    checked = _payload_verdicts(_dead_letters(spark, folder)
+                                .select("partition", "offset", "value", "headers"))
+    named = ingest.error_class(headers.last_header(F.col("headers"), S.ERROR_HEADER))
+    broken = F.coalesce(validation.error_field(F.col("error")), F.lit("valid"))
+    return (checked.select(named.alias("named"), broken.alias("payload_field"))
+            .groupBy("named.field", "named.problem", "payload_field")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def dead_letter_revalidation(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters that pass the current raw schema, re-encoded as framed
     Avro and published to a raw topic folder."""
