@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.llm import chunked_bpe, packed_ids
+from clickflow.llm.manifests import file_tasks
 from clickflow.llm.tokens import PieceEncoder, load_tokenizer
 
 # Signs made up for the tests: odd spaces, joined marks, special tokens, case.
@@ -88,3 +89,10 @@ def test_packed_empty_table(spark, scratch):
     packed_ids.write_packed(empty, folder, os.path.join(os.environ["TOKENIZER_DIR"],
                                                         "word_bpe_49k.json"), 2)
     assert packed_ids.read_packed(spark, folder).collect() == []
+
+
+def test_each_listed_file_has_its_own_task(spark):
+    files = spark.range(12).selectExpr("id as part", "concat('f', id) as file").coalesce(1)
+    tasks = file_tasks(files).select(F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.task for r in tasks) == list(range(12))
+    assert file_tasks(files.limit(0)).count() == 0
