@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickflow.llm import collocations, filter_audit, jaccard_join
@@ -150,3 +151,12 @@ def test_empty_tables(spark, docs):
     assert collocations.collocations(none).count() == 0
     assert filter_audit.audit_filters(none, labels).count() == 0
     assert jaccard_join.similar_documents(none).count() == 0
+
+
+def test_texts_are_hashed_without_splitting():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "text": [b"A b, a", b"b"]})
+    (ids, spoken, numbers, names, _, words), = collocations._blocks([rows], 5)
+    assert words == [] and names == ["de", "en"]
+    assert spoken.tolist() == [True, True, False, True, False, True, False]
+    assert numbers.tolist() == [1] * 5 + [0] * 2
+    assert ids[0] == ids[3] != ids[1] == ids[5]
