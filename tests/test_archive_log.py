@@ -167,3 +167,19 @@ def test_daily_count_folders(spark, sf001):
         dated = r.year is not None
         assert (r.hour == "00") == dated
         assert not dated or f"{r.year}-{r.month}-{r.day}" == r.TIMESTAMP
+
+
+def test_an_archive_is_written_from_one_reading(spark, messages, raw, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(partition: int) -> int:
+        read.add(1)
+        return partition
+
+    source = messages.withColumn("partition", F.udf(seen, "int")("partition"))
+    archive.archive_topic(spark, source, raw, f"{scratch}/a")
+    assert read.value == messages.count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
