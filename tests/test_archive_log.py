@@ -183,3 +183,9 @@ def test_an_archive_is_written_from_one_reading(spark, messages, raw, scratch):
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_restored_messages_need_one_reading(spark, messages, raw, scratch):
+    archive.archive_topic(spark, messages, raw, f"{scratch}/a")
+    plan = _plan(archive.restored_messages(spark, f"{scratch}/a", raw))
+    assert plan.count("MapInArrow") == 1
