@@ -189,3 +189,12 @@ def test_restored_messages_need_one_reading(spark, messages, raw, scratch):
     archive.archive_topic(spark, messages, raw, f"{scratch}/a")
     plan = _plan(archive.restored_messages(spark, f"{scratch}/a", raw))
     assert plan.count("MapInArrow") == 1
+
+
+def test_places_of_an_archive_are_not_broadcast(spark, messages, raw, scratch):
+    archive.archive_topic(spark, messages, raw, f"{scratch}/a")
+    few = messages.where("offset < 40").select("partition", "offset").distinct()
+    found = archive.files_with(spark, few, f"{scratch}/a")
+    assert "SortMergeJoin [partition" in _plan(found)
+    held = avro_archive.read_raw_records(spark, f"{scratch}/a").where("offset < 40")
+    assert contents(found) == contents(held.select("file").distinct()) != Counter()
