@@ -198,3 +198,12 @@ def test_places_of_an_archive_are_not_broadcast(spark, messages, raw, scratch):
     assert "SortMergeJoin [partition" in _plan(found)
     held = avro_archive.read_raw_records(spark, f"{scratch}/a").where("offset < 40")
     assert contents(found) == contents(held.select("file").distinct()) != Counter()
+
+
+def test_records_are_numbered_within_their_folder(spark, messages, raw, scratch):
+    archive.archive_topic(spark, messages, raw, f"{scratch}/a", max_records=2)
+    folders = avro_archive.read_archive(spark, f"{scratch}/a", raw.newest, whole=True).groupBy(
+        *avro_archive.FOLDERS).agg(F.sort_array(F.collect_list("ordinal")).alias("ordinals"))
+    found = [r.ordinals for r in folders.collect()]
+    assert all(ordinals == list(range(len(ordinals))) for ordinals in found)
+    assert max(map(len, found)) > 2
