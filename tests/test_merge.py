@@ -45,3 +45,18 @@ def test_profiles_equal_batch_and_reapply_is_idempotent(spark, sf001, scratch):
     once = _rows(spark.read.parquet(f"{scratch}/t1"), ["day", "unique_users"])
     twice = _rows(spark.read.parquet(f"{scratch}/t2"), ["day", "unique_users"])
     assert once == twice
+
+
+def test_a_batch_reads_the_state_of_its_days(spark, scratch):
+    def events(*days):
+        return spark.createDataFrame([(7, f"2026-03-{d:02d}", f"{d}".encode()) for d in days],
+                                     "customer_id long, day string, value binary").withColumn(
+            "day", F.to_date("day"))
+
+    merge.merge_customer_profiles(spark, events(*range(1, 21)), f"{scratch}/s", None, f"{scratch}/0")
+    merge.merge_customer_profiles(spark, events(3, 21), f"{scratch}/s", f"{scratch}/0", f"{scratch}/1")
+    row = spark.read.parquet(f"{scratch}/1").first()
+    assert (str(row.first_day), str(row.last_day), row.active_days, row.events) == (
+        "2026-03-01", "2026-03-21", 21, 21)
+    keys = events(3).withColumn("bucket", merge._bucket("day"))
+    assert merge._known(spark, keys, f"{scratch}/s").count() < 5
