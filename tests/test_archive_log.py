@@ -1,8 +1,10 @@
 """The archive's log of live files, and the streams that build on it."""
 
 import glob
+import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,14 @@ def test_records_are_numbered_within_their_folder(spark, messages, raw, scratch)
     found = [r.ordinals for r in folders.collect()]
     assert all(ordinals == list(range(len(ordinals))) for ordinals in found)
     assert max(map(len, found)) > 2
+
+
+def test_header_lines_are_json():
+    # Headers made up for this test.
+    headers = pa.array([None, [], [{"key": 'a"é', "value": b"\x00\xff"}, {"key": "b", "value": None}]],
+                       avro_archive.HEADERS)
+    lines = list(avro_archive._header_lines([0, 0, 1], [5, 6, 7], headers))
+    expected = [None, [], [{"key": 'a"é', "value": "AP8="}, {"key": "b", "value": None}]]
+    assert [json.loads(line) for line in lines] == [
+        {"partition": p, "offset": o, "headers": h} for (p, o), h in zip([(0, 5), (0, 6), (1, 7)], expected)]
+    assert list(avro_archive._header_lines([0], [6], headers[1:2])) == [lines[1]]
