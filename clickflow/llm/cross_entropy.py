@@ -25,34 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.hashing import text_hashes
 from clickflow.session import checkpoint_root
 
-#: Id of the beginning of every document: the hash of the empty word.
-BEGIN = 0xEF46DB3751D8E999
+#: Stands before every document; no UTF-8 text holds this byte.
+BEGIN = b"\xff"
 #: Most frequent words, whose counts and pairs are kept in tables of fixed size.
 FREQUENT = 1024
 #: Rows whose words are sent together; a place and three flags fit into 16 bits.
-BLOCK_ROWS = 1 << 12
+BLOCK_ROWS = 5 << 10
 #: Smoothing: occurrences added to every pair.
 ADDED = 0.5
 #: What a sent key stands for: a pair, a word before another, the last word.
 PAIR, BEFORE, LAST = range(3)
-
-
-def word_ids(text: bytes, known: dict[bytes, int]) -> np.ndarray:
-    """Ids of the words of a text, after the id of the beginning."""
-    from xxhash import xxh64_intdigest
-    words = text.split()
-    try:
-        ids = [known[w] for w in words]
-    except KeyError:
-        if len(known) > 1_000_000:
-            known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = xxh64_intdigest(w)
-        ids = [known[w] for w in words]
-    return np.array([BEGIN, *ids], np.uint64)
+#: Keys whose counts a task holds before it sends them on.
+HELD = 1 << 21
 
 
 def pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -73,13 +60,14 @@ def _blocks(batches):
             yield batch.slice(start, BLOCK_ROWS)
 
 
-def _unpack(batch: pa.RecordBatch, known: dict[bytes, int]):
-    """Row numbers, target flags, places of the rows, and all ids of a batch."""
-    lists = [word_ids(zlib.decompress(x), known) for x in batch["packed"].to_pylist()]
-    place = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+def _unpack(batch: pa.RecordBatch):
+    """Row numbers, target flags, places of the rows, and the ids of the words of a
+    batch, with one for the beginning of each text."""
+    texts = [zlib.decompress(x) for x in batch["packed"].to_pylist()]
+    ids = text_hashes(b"".join(b" %b %b" % (BEGIN, text) for text in texts))
     return (batch["row"].to_numpy(zero_copy_only=False),
-            batch["target"].to_numpy(zero_copy_only=False).astype(np.int64), place,
-            np.concatenate(lists))
+            batch["target"].to_numpy(zero_copy_only=False).astype(np.int64),
+            np.cumsum(ids == text_hashes(BEGIN)) - 1, ids)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -90,17 +78,38 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _pack_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Steps between sorted keys, without repeats, and how often each stands.
-    The steps' high bytes lie together: most are 0 and compress to nothing."""
-    found, times = np.unique(keys, return_counts=True)
-    steps = np.diff(found, prepend=np.uint64(0)).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T, times.astype("<u4")
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers.  Their high bytes lie together: most are 0."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _numbers(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Steps between sorted keys."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)).astype("<u8"))
+
 
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(packed, "<u8"), dtype=np.uint64)
 
-def _unpack_keys(steps: bytes, times: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view("<u8")
-    return np.repeat(np.cumsum(steps.ravel(), dtype=np.uint64), np.frombuffer(times, "<u4"))
+
+def _by_bucket(keys: np.ndarray, span: int, buckets: int):
+    """Buckets of sorted keys below ``span``, each with its part of them."""
+    bucket = np.minimum(keys / span * buckets, buckets - 1).astype(np.int64)
+    edges = np.searchsorted(bucket, np.arange(buckets + 1))
+    for k in np.flatnonzero(np.diff(edges)).tolist():
+        yield k, slice(edges[k], edges[k + 1])
+
+
+def _sums(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Each key once, in order, with the sums of its counts."""
+    found, at = np.unique(keys, return_inverse=True)
+    # Sums of whole numbers in doubles are exact up to 2 ** 53.
+    return [found, *[np.bincount(at, x, len(found)).astype(np.int64) for x in counts]]
 
 
 def _leading(counts: DataFrame, frequent: int) -> DataFrame:
@@ -121,23 +130,46 @@ def _leading(counts: DataFrame, frequent: int) -> DataFrame:
     return counts.mapInArrow(lead, "key long, target long, every long, size long")
 
 
-def _count(rows: DataFrame, pick) -> DataFrame:
+def _count(rows: DataFrame, pick, span: int) -> DataFrame:
     """Occurrences by key in the target and in all documents.  ``pick`` gives
-    places and keys of a batch."""
+    places and keys, below ``span``, of a batch."""
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def message(sums: list[np.ndarray]) -> pa.RecordBatch:
+        keys, *counts = sums
+        parts = list(_by_bucket(keys, span, buckets))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in parts], pa.int32()),
+             pa.array([_pack_keys(keys[part]) for _, part in parts], pa.binary()),
+             *[pa.array([_pack(x[part]) for _, part in parts], pa.binary()) for x in counts]],
+            ["p", "keys", "target", "every"])
+
     def count(batches):
-        known: dict[bytes, int] = {}
+        held = None
         for batch in _blocks(batches):
-            _, target, place, ids = _unpack(batch, known)
+            _, target, place, ids = _unpack(batch)
             place, keys = pick(place, ids)
-            found, at = np.unique(keys, return_inverse=True)
+            new = _sums(keys.astype(np.uint64), target[place], np.ones(len(keys)))
+            held = new if held is None else _sums(*map(np.concatenate, zip(held, new)))
+            if len(held[0]) > HELD:
+                yield message(held)
+                held = None
+        if held is not None:
+            yield message(held)
+
+    def add(batches):
+        held = [[_keys(a), _numbers(b, "<i8"), _numbers(c, "<i8")] for batch in batches
+                for a, b, c in zip(*[batch[n].to_pylist() for n in ("keys", "target", "every")])]
+        if held:
+            key, target, every = _sums(*map(np.concatenate, zip(*held)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.astype(np.int64)),
-                 pa.array(np.bincount(at, target[place], len(found)).astype(np.int64)),
-                 pa.array(np.bincount(at, minlength=len(found)))], ["key", "target", "every"])
+                [pa.array(key.view(np.int64)), pa.array(target), pa.array(every)],
+                ["key", "target", "every"])
 
     return (rows.select("row", "packed", "target")
-            .mapInArrow(count, "key long, target long, every long").groupBy("key")
-            .agg(F.sum("target").alias("target"), F.sum("every").alias("every")))
+            .mapInArrow(count, "p int, keys binary, target binary, every binary")
+            .repartitionById(buckets, F.col("p"))
+            .mapInArrow(add, "key long, target long, every long"))
 
 
 def _sorted_table(counts: DataFrame, kind: type) -> list[np.ndarray]:
@@ -169,7 +201,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "packed",
                     F.coalesce("target", F.lit(False)).alias("target")).checkpoint())
 
-    words = _leading(_count(rows, lambda place, ids: (place, ids)), frequent).checkpoint()
+    words = _leading(_count(rows, lambda place, ids: (place, ids), 1 << 64), frequent).checkpoint()
     size, n_target, n_every = words.where("key is null").agg(
         *[F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "target", "every")]).first()
     vocabulary = max(1, size - 1)
@@ -182,7 +214,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
         both = (place[1:] == place[:-1]) & (rank[1:] >= 0) & (rank[:-1] >= 0)
         return place[1:][both], (rank[:-1] * frequent + rank[1:])[both]
 
-    pairs = _sorted_table(_count(rows, frequent_pairs), np.int64)
+    pairs = _sorted_table(_count(rows, frequent_pairs, frequent ** 2), np.int64)
     shared = spark.sparkContext.broadcast((*top, *pairs))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -194,19 +226,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
         first = np.flatnonzero(np.append(True, new)[:len(keys)])
         return order[first], np.diff(np.append(first, len(keys)))
 
-    def message(block: int, bucket: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    def message(block: int, bucket: int, *parts: bytes | None) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([block]), pa.array([bucket], pa.int32())]
-            + [pa.array([x.tobytes()], pa.binary()) for x in arrays]
-            + [pa.array([None], pa.binary())] * (4 - len(arrays)), list("kpabcd"))
+            [pa.array([block]), pa.array([bucket], pa.int32()),
+             *[pa.array([x], pa.binary()) for x in parts]], list("kpabcd"))
 
     def score_frequent(batches):
         """Sums over counts at hand, and all other keys packed by bucket.  Row
         numbers of a block follow each other, so a key carries its place."""
         word, word_target, word_every, key, pair_target, pair_every = shared.value
-        known: dict[bytes, int] = {}
         for batch in _blocks(batches):
-            row, target, place, ids = _unpack(batch, known)
+            row, target, place, ids = _unpack(batch)
             rank = _find(word, ids)
             follows = np.flatnonzero(place[1:] == place[:-1])
             last = np.flatnonzero(np.append(place[1:] != place[:-1], True) & (rank < 0))
@@ -230,17 +260,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
                 pair_target[found], pair_every[found], own, target[place[at]], scale, added),
                 len(row))
             block = int(row[0])
-            yield message(block, block % buckets, np.arange(len(row), dtype="<u2"), sums)
+            yield message(block, block % buckets, np.arange(len(row), dtype="<u2").tobytes(),
+                          sums.tobytes(), None, None)
 
             marks = np.concatenate([(p * 2 + target[p]) * 4 + kind for kind, p, *_ in far])
             keys, own = (np.concatenate([x[i] for x in far]) for i in (2, 3))
             order = np.argsort(keys, kind="stable")
             marks, keys, own = marks[order].astype("<u2"), keys[order], own[order].astype("<u4")
-            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            for k in np.flatnonzero(np.diff(edges)).tolist():
-                part = slice(edges[k], edges[k + 1])
-                yield message(block, k, marks[part], *_pack_keys(keys[part]), own[part])
+            for k, part in _by_bucket(keys, 1 << 64, buckets):
+                found, times = np.unique(keys[part], return_counts=True)
+                yield message(block, k, marks[part].tobytes(), _pack_keys(found),
+                              _pack(times.astype("<u4")), _pack(own[part]))
 
     def sums_of(block: int, place: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -257,8 +287,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
                     continue
                 blocks.append(k)
                 marks.append(np.frombuffer(a, "<u2"))
-                keys.append(_unpack_keys(b, c))
-                own.append(np.frombuffer(d, "<u4").astype(np.int32))
+                keys.append(np.repeat(_keys(b), _numbers(c, "<u4")))
+                own.append(_numbers(d, "<u4").astype(np.int32))
         if not keys:
             return
         sizes = [len(x) for x in keys]
