@@ -160,3 +160,13 @@ def test_texts_are_hashed_without_splitting():
     assert spoken.tolist() == [True, True, False, True, False, True, False]
     assert numbers.tolist() == [1] * 5 + [0] * 2
     assert ids[0] == ids[3] != ids[1] == ids[5]
+
+
+def test_phrase_counts_travel_as_one_table_for_each_part():
+    counts = Counter({("en", 1, b"word%d" % i): i + 1 for i in range(1000)})
+    packed = list(collocations._packed(counts, 8))
+    assert [x["part"].to_pylist() for x in packed] == [[k] for k in range(8)]
+    tables = [pa.ipc.open_stream(x["counts"][0].as_py()).read_all() for x in packed]
+    added = collocations._added(tables * 2).to_pylist()
+    assert {(r["lang"], r["size"], r["phrase"]): r["n"] for r in added} == {
+        k: 2 * n for k, n in counts.items()}
