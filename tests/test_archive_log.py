@@ -220,3 +220,26 @@ def test_header_lines_are_json():
     assert [json.loads(line) for line in lines] == [
         {"partition": p, "offset": o, "headers": h} for (p, o), h in zip([(0, 5), (0, 6), (1, 7)], expected)]
     assert list(avro_archive._header_lines([0], [6], headers[1:2])) == [lines[1]]
+
+
+def test_copies_of_a_message_are_archived_once_without_a_shuffle_of_their_own(
+        spark, messages, raw, scratch):
+    twice = messages.union(messages)
+    archive.archive_topic(spark, twice, raw, f"{scratch}/a", max_records=7)
+    found = avro_archive.read_raw_records(spark, f"{scratch}/a").drop("file")
+    expected = archive.archive_rows(messages, raw)[0].select(
+        *found.columns)
+    assert contents(found) == contents(expected)
+    bad = spark.read.parquet(f"{scratch}/a/_quarantine")
+    assert bad.count() == bad.select("partition", "offset").distinct().count() > 0
+    assert "Aggregate" not in archive._placed(twice, raw)._jdf.queryExecution().toString()
+
+
+def test_erasure_keeps_header_lines_as_they_are(spark, messages, raw, scratch):
+    path = f"{scratch}/a"
+    archive.archive_topic(spark, messages, raw, path)
+    lines = avro_archive.read_raw_records(spark, path, lines=True)
+    kept = contents(lines.where("customer_id is distinct from 7001").select("offset", "headers"))
+    archive.erase_customers(spark, path, raw, [7001])
+    assert contents(avro_archive.read_raw_records(spark, path, lines=True)
+                    .select("offset", "headers")) == kept
