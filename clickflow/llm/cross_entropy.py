@@ -22,6 +22,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,11 @@ ADDED = 0.5
 #: What a sent key stands for: a pair, a word before another, the last word.
 PAIR, BEFORE, LAST = range(3)
 #: Keys whose counts a task holds before it sends them on.
-HELD = 1 << 21
+HELD = 1 << 20
+#: Compressed bytes of texts that are taken apart at once.
+PART_BYTES = 1 << 20
+#: Keys whose occurrences are looked at together.
+KEYS_AT_ONCE = 1 << 19
 
 
 def pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -60,6 +65,14 @@ def _blocks(batches):
             yield batch.slice(start, BLOCK_ROWS)
 
 
+def _parts(batch: pa.RecordBatch):
+    """First rows and slices of a batch, each with few bytes besides its first text."""
+    at = np.cumsum(pc.binary_length(batch["packed"]).to_numpy()) // PART_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield start, batch.slice(start, end - start)
+
+
 def _unpack(batch: pa.RecordBatch):
     """Row numbers, target flags, places of the rows, and the ids of the words of a
     batch, with one for the beginning of each text."""
@@ -105,6 +118,24 @@ def _by_bucket(keys: np.ndarray, span: int, buckets: int):
         yield k, slice(edges[k], edges[k + 1])
 
 
+def _by_ranges(odds_of, held: list[tuple], at_once: int = KEYS_AT_ONCE) -> list[np.ndarray]:
+    """``odds_of`` for blocks of marks, sorted keys and own counts.  It gets all
+    occurrences of a key together, and those of a range of keys at a time."""
+    step = min(256, at_once)
+    sample = np.sort(np.concatenate([keys[::step] for _, keys, _ in held]))
+    bounds = np.unique(sample[::at_once // step])[1:]
+    edges = [[0, *np.searchsorted(keys, bounds).tolist(), len(keys)] for _, keys, _ in held]
+    odds = [np.empty(len(keys)) for _, keys, _ in held]
+    for n in range(len(bounds) + 1):
+        parts = [slice(*e[n:n + 2]) for e in edges]
+        found = odds_of(*[np.concatenate([x[i][part] for x, part in zip(held, parts)])
+                          for i in range(3)])
+        ends = np.cumsum([part.stop - part.start for part in parts])[:-1]
+        for out, part, values in zip(odds, parts, np.split(found, ends)):
+            out[part] = values
+    return odds
+
+
 def _sums(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
     """Each key once, in order, with the sums of its counts."""
     found, at = np.unique(keys, return_inverse=True)
@@ -145,17 +176,17 @@ def _count(rows: DataFrame, pick, span: int) -> DataFrame:
             ["p", "keys", "target", "every"])
 
     def count(batches):
-        held = None
+        held = []
         for batch in _blocks(batches):
-            _, target, place, ids = _unpack(batch)
-            place, keys = pick(place, ids)
-            new = _sums(keys.astype(np.uint64), target[place], np.ones(len(keys)))
-            held = new if held is None else _sums(*map(np.concatenate, zip(held, new)))
-            if len(held[0]) > HELD:
-                yield message(held)
-                held = None
-        if held is not None:
-            yield message(held)
+            for _, part in _parts(batch):
+                _, target, place, ids = _unpack(part)
+                place, keys = pick(place, ids)
+                held.append(_sums(keys.astype(np.uint64), target[place], np.ones(len(keys))))
+            held = [_sums(*map(np.concatenate, zip(*held)))]
+            if len(held[0][0]) > HELD:
+                yield message(held.pop())
+        if held:
+            yield message(held.pop())
 
     def add(batches):
         held = [[_keys(a), _numbers(b, "<i8"), _numbers(c, "<i8")] for batch in batches
@@ -231,42 +262,49 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
             [pa.array([block]), pa.array([bucket], pa.int32()),
              *[pa.array([x], pa.binary()) for x in parts]], list("kpabcd"))
 
+    def frequent_odds(batch, start):
+        """Sums by row over the counts at hand, and marks, keys and own counts
+        of all other keys.  ``start`` is the place of the first row."""
+        word, word_target, word_every, key, pair_target, pair_every = shared.value
+        row, target, place, ids = _unpack(batch)
+        rank = _find(word, ids)
+        follows = np.flatnonzero(place[1:] == place[:-1])
+        last = np.flatnonzero(np.append(place[1:] != place[:-1], True) & (rank < 0))
+        before, own_before = own_counts(place[follows], ids[follows])
+        before = follows[before]
+        near = rank[before] >= 0
+        at, own = before[near], own_before[near]
+        sums = -np.bincount(place[at], own * log_odds(
+            word_target[rank[at]], word_every[rank[at]], own, target[place[at]], scale,
+            added * vocabulary), len(row))
+        far = [(BEFORE, place[before[~near]], ids[before[~near]], own_before[~near]),
+               (LAST, place[last], ids[last], np.ones(len(last), np.int64))]
+        keys = pair_ids(ids[follows], ids[follows + 1])
+        at, own = own_counts(place[follows], keys)
+        keys, at = keys[at], follows[at]
+        near = (rank[at] >= 0) & (rank[at + 1] >= 0)
+        far.append((PAIR, place[at[~near]], keys[~near], own[~near]))
+        at, own = at[near], own[near]
+        found = np.searchsorted(key, rank[at] * frequent + rank[at + 1])
+        sums += np.bincount(place[at], own * log_odds(
+            pair_target[found], pair_every[found], own, target[place[at]], scale, added),
+            len(row))
+        marks = np.concatenate([((start + p) * 2 + target[p]) * 4 + kind for kind, p, *_ in far])
+        keys, own = (np.concatenate([x[i] for x in far]) for i in (2, 3))
+        return sums, marks.astype("<u2"), keys, own.astype("<u4")
+
     def score_frequent(batches):
         """Sums over counts at hand, and all other keys packed by bucket.  Row
         numbers of a block follow each other, so a key carries its place."""
-        word, word_target, word_every, key, pair_target, pair_every = shared.value
         for batch in _blocks(batches):
-            row, target, place, ids = _unpack(batch)
-            rank = _find(word, ids)
-            follows = np.flatnonzero(place[1:] == place[:-1])
-            last = np.flatnonzero(np.append(place[1:] != place[:-1], True) & (rank < 0))
-            before, own_before = own_counts(place[follows], ids[follows])
-            before = follows[before]
-            near = rank[before] >= 0
-            at, own = before[near], own_before[near]
-            sums = -np.bincount(place[at], own * log_odds(
-                word_target[rank[at]], word_every[rank[at]], own, target[place[at]], scale,
-                added * vocabulary), len(row))
-            far = [(BEFORE, place[before[~near]], ids[before[~near]], own_before[~near]),
-                   (LAST, place[last], ids[last], np.ones(len(last), np.int64))]
-            keys = pair_ids(ids[follows], ids[follows + 1])
-            at, own = own_counts(place[follows], keys)
-            keys, at = keys[at], follows[at]
-            near = (rank[at] >= 0) & (rank[at + 1] >= 0)
-            far.append((PAIR, place[at[~near]], keys[~near], own[~near]))
-            at, own = at[near], own[near]
-            found = np.searchsorted(key, rank[at] * frequent + rank[at + 1])
-            sums += np.bincount(place[at], own * log_odds(
-                pair_target[found], pair_every[found], own, target[place[at]], scale, added),
-                len(row))
-            block = int(row[0])
-            yield message(block, block % buckets, np.arange(len(row), dtype="<u2").tobytes(),
+            sums, marks, keys, own = map(np.concatenate, zip(
+                *[frequent_odds(part, start) for start, part in _parts(batch)]))
+            block = batch["row"][0].as_py()
+            yield message(block, block % buckets, np.arange(len(sums), dtype="<u2").tobytes(),
                           sums.tobytes(), None, None)
-
-            marks = np.concatenate([(p * 2 + target[p]) * 4 + kind for kind, p, *_ in far])
-            keys, own = (np.concatenate([x[i] for x in far]) for i in (2, 3))
             order = np.argsort(keys, kind="stable")
-            marks, keys, own = marks[order].astype("<u2"), keys[order], own[order].astype("<u4")
+            marks, keys, own = marks[order], keys[order], own[order]
+            del order
             for k, part in _by_bucket(keys, 1 << 64, buckets):
                 found, times = np.unique(keys[part], return_counts=True)
                 yield message(block, k, marks[part].tobytes(), _pack_keys(found),
@@ -277,30 +315,30 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, added: float =
             [pa.array([block]), pa.array([place.astype("<u2").tobytes()], pa.binary()),
              pa.array([sums.astype("<f4").tobytes()], pa.binary())], list("kab"))
 
+    def rest_odds(marks: np.ndarray, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Share of every occurrence in its text's sum, from all those of its key."""
+        chosen, kind, own = marks >> 2 & 1, marks & 3, own.astype(np.int32)
+        _, at = np.unique(keys, return_inverse=True)
+        odds = own * log_odds(np.bincount(at, own * chosen)[at], np.bincount(at, own)[at], own,
+                              chosen, scale, np.where(kind == PAIR, added, added * vocabulary))
+        return odds * np.array([1, -1, 0])[kind]
+
     def score_rest(batches):
         """All occurrences of each key of a bucket: sums by block and place."""
-        blocks, marks, keys, own = [], [], [], []
+        blocks, held = [], []
         for batch in batches:
             for k, a, b, c, d in zip(*[batch[n].to_pylist() for n in "kabcd"]):
                 if c is None:
                     yield sums_of(k, np.frombuffer(a, "<u2"), np.frombuffer(b, "<f8"))
                     continue
                 blocks.append(k)
-                marks.append(np.frombuffer(a, "<u2"))
-                keys.append(np.repeat(_keys(b), _numbers(c, "<u4")))
-                own.append(_numbers(d, "<u4").astype(np.int32))
-        if not keys:
+                held.append((np.frombuffer(a, "<u2"), np.repeat(_keys(b), _numbers(c, "<u4")),
+                             _numbers(d, "<u4")))
+        if not held:
             return
-        sizes = [len(x) for x in keys]
-        marks, own = np.concatenate(marks), np.concatenate(own)
-        chosen, kind = marks >> 2 & 1, marks & 3
-        _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        odds = own * log_odds(np.bincount(at, own * chosen)[at], np.bincount(at, own)[at], own,
-                              chosen, scale, np.where(kind == PAIR, added, added * vocabulary))
-        odds *= np.array([1, -1, 0])[kind]
-        for k, end, size in zip(blocks, np.cumsum(sizes).tolist(), sizes):
-            place, at = np.unique(marks[end - size:end] >> 3, return_inverse=True)
-            yield sums_of(k, place, np.bincount(at, odds[end - size:end]))
+        for k, (marks, *_), found in zip(blocks, held, _by_ranges(rest_odds, held)):
+            place, at = np.unique(marks >> 3, return_inverse=True)
+            yield sums_of(k, place, np.bincount(at, found))
 
     def add_up(batches):
         """Sums of all buckets for the rows of each block."""
