@@ -1,10 +1,10 @@
 """BPE encoding that reuses the chunks which documents share, and decoding.
 
-A rolling hash over the text's bytes picks the places where it is cut, so equal
-passages are cut alike wherever they stand.  The whole pieces within a chunk
-are encoded once for each task and kept; the pieces that a cut has torn are put
-together again and encoded anew, until both sides of the seam are whole.  The
-result equals the encoding of the whole text.
+A rolling hash over the text's bytes picks the places after which it is cut, so
+equal passages are cut alike wherever they stand.  The cut itself falls on the
+next space that begins a new piece, so no piece is torn and the ids of the
+chunks, one after the other, equal those of the whole text.  A chunk is encoded
+once for each task and kept; new chunks of many texts are encoded together.
 
 Each task keeps its own chunks, of bounded size.  To share them between tasks,
 the whole text would have to be shuffled.
@@ -26,6 +26,8 @@ from clickflow.llm.tokens import load_tokenizer, piece_encoder
 MEAN_CHUNK = 1024
 #: Bytes of chunks kept by a task; beyond that, the store starts anew.
 KEPT_BYTES = 64 << 20
+#: Texts whose new chunks are encoded together.
+TEXTS_AT_ONCE = 1024
 
 
 def cut_places(data: bytes, mean: int = MEAN_CHUNK) -> list[int]:
@@ -40,52 +42,43 @@ def cut_places(data: bytes, mean: int = MEAN_CHUNK) -> list[int]:
     return (np.flatnonzero(h % np.uint32(mean) == 0) + 16).tolist()
 
 
-def _whole_pieces(chunk: bytes) -> tuple[int, int]:
-    """Start and end of the whole pieces: the first and the last space after a
-    visible ASCII sign.  Both are the chunk's end if it has none."""
-    first = chunk.find(b" ", 1)
-    while first > 0 and not 32 < chunk[first - 1] < 127:
-        first = chunk.find(b" ", first + 1)
-    if first < 0:
-        return len(chunk), len(chunk)
-    last = chunk.rfind(b" ")
-    while not 32 < chunk[last - 1] < 127:
-        last = chunk.rfind(b" ", 0, last)
-    return first, last
+def cut(data: bytes) -> list[bytes]:
+    """Chunks of whole pieces.  All but the first begin with a space that
+    follows a visible ASCII sign."""
+    chunks, start = [], 0
+    for place in cut_places(data):
+        if place <= start:
+            continue
+        end = data.find(b" ", place)
+        while end > 0 and not 32 < data[end - 1] < 127:
+            end = data.find(b" ", end + 1)
+        if end < 0:
+            break
+        chunks.append(data[start:end])
+        start = end
+    return [*chunks, data[start:]]
 
 
 class ChunkEncoder:
     def __init__(self, path: str):
         self.pieces = piece_encoder(path)
-        self.chunks: dict[bytes, tuple[int, int, bytes]] = {}
+        self.chunks: dict[bytes, bytes] = {}
         self.size = 0
 
-    def chunk(self, chunk: bytes) -> tuple[int, int, bytes]:
-        """Where the whole pieces of a chunk begin and end, and their ids."""
-        found = self.chunks.get(chunk)
-        if found is None:
-            first, last = _whole_pieces(chunk)
-            found = first, last, self.pieces.encode(chunk[first:last].decode("utf-8"))
-            if self.size > KEPT_BYTES:
-                self.chunks, self.size = {}, 0
-            self.chunks[chunk] = found
-            self.size += len(chunk) + len(found[2]) + 200
-        return found
-
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian 32-bit numbers."""
-        data = text.encode("utf-8")
-        ids, torn, start = [], b"", 0
-        for end in [*cut_places(data), len(data)]:
-            chunk = data[start:end]
-            first, last, inner = self.chunk(chunk)
-            torn += chunk[:first]
-            if first < len(chunk):
-                ids += [self.pieces.encode(torn.decode("utf-8")), inner]
-                torn = chunk[last:]
-            start = end
-        ids.append(self.pieces.encode(torn.decode("utf-8")))
-        return b"".join(ids)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.  Their new chunks are encoded together."""
+        cuts = [cut(text.encode("utf-8")) for text in texts]
+        if self.size > KEPT_BYTES:
+            self.chunks, self.size = {}, 0
+        new = list({c: None for chunks in cuts for c in chunks if c not in self.chunks})
+        for chunk, ids in zip(new, self.pieces.encode_all([c.decode("utf-8") for c in new])):
+            self.chunks[chunk] = ids
+            self.size += len(chunk) + len(ids) + 200
+        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in cuts]
 
 
 @lru_cache(maxsize=2)
@@ -110,7 +103,8 @@ def encode_ids(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer)
-        parts = [encoder.encode(t or "") for t in texts.to_pylist()]
+        parts = [ids for start in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode_all(
+            [t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])]
         ends = np.cumsum([0, *[len(p) // 4 for p in parts]]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), "<i4"))
 

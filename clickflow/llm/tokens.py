@@ -14,12 +14,18 @@ import string
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 PIECE = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
 #: White space other than spaces and line feeds.
 RARE_SPACE = re.compile(
     "[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Pieces kept in memory; beyond that, the store starts anew.
 KNOWN_PIECES = 600_000
+#: Characters of texts whose words are looked up together.
+TOGETHER = 4 << 20
 
 
 def default_tokenizer() -> str:
@@ -110,7 +116,8 @@ class PieceEncoder:
         if len(self.known) + len(self.spaced) + len(self.words) + new > KNOWN_PIECES:
             self.known.clear()
             self.spaced.clear()
-            self.words.clear()
+            if len(self.words) > KNOWN_PIECES // 2:
+                self.words.clear()
 
     def _learn_words(self, words: list[str]) -> None:
         """Encode the words of a text, each after a space or, if it begins with
@@ -135,10 +142,47 @@ class PieceEncoder:
                 self.spaced[word] = ids + self.known[end] if end else ids
         self._encode_new(self.spaced, rest)
 
+    def _by_words(self, text: str) -> bool:
+        return _plain(text) and not any(token in text for token in self.special)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.  A word that recurs in them is looked up once."""
+        out, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size > TOGETHER:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        heads, rests = [], []
+        for text in texts:
+            if self._by_words(text):
+                head, space, rest = text.replace("\n", " \n").partition(" ")
+                heads.append(self.encode_piece(head) if head else b"")
+                rests.append(rest if space else None)
+            else:
+                heads.append(self.encode(text))
+                rests.append(None)
+        split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(split), 0)))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn_words(words)
+        ids = list(map(self.spaced.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        found = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)) // 4,
+                                              np.frombuffer(b"".join(ids), "<u4"))
+        data = found.take(coded.indices).flatten().to_numpy().tobytes()
+        ends = np.append(0, np.cumsum(sizes[coded.indices.to_numpy()]))[ends].tolist()
+        return [head + data[a:b] for head, a, b in zip(heads, ends, ends[1:])]
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if _plain(text) and not any(token in text for token in self.special):
+        if self._by_words(text):
             first, *words = text.replace("\n", " \n").split(" ")
             try:
                 ids = b"".join(map(self.spaced.__getitem__, words))

@@ -38,6 +38,22 @@ def test_pieces_and_chunks_encode_like_the_library(name, monkeypatch):
         assert chunks.encode(text) == ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encoded_together_share_the_search_for_words(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole, chunks = load_tokenizer(path), chunked_bpe.ChunkEncoder(path)
+    chunks.pieces = PieceEncoder(path)
+    calls, learn = [], chunks.pieces._learn_words
+    monkeypatch.setattr(chunks.pieces, "_learn_words", lambda w: (calls.append(len(w)), learn(w)))
+    rng = random.Random(8)
+    plain = [" ".join(rng.choices(["Word", "word.", "\u00e9t\u00e9,", "a\nb", "12", "x"], k=400)) for _ in range(40)]
+    for made in (plain, [*texts(), *plain, "last "]):
+        want = whole.encode_batch_fast(made, add_special_tokens=False)
+        assert chunks.encode_all(made) == [np.array(e.ids, "<u4").tobytes() for e in want]
+        if made is plain:
+            assert len(calls) == 1 and calls[0] < 20
+
+
 def test_encode_and_decode_columns(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = load_tokenizer(path)
