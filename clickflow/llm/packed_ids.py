@@ -139,12 +139,13 @@ def write_packed(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
         store, base = filesystem(root)
         name, writer, stream = f"ids-{uuid.uuid4().hex}.bin", None, None
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            found = encoder.encode_all([t or "" for t in batch["text"].to_pylist()])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), found):
                 if writer is None:
                     store.create_dir(base, recursive=True)
                     stream = store.open_output_stream(f"{base}/{name}", compression=None)
                     writer = PackedWriter(stream, bit_width(max(vocabulary, end_id + 1)))
-                writer.add(doc_id, np.frombuffer(encoder.encode(text or "") + end, "<u4"))
+                writer.add(doc_id, np.frombuffer(ids + end, "<u4"))
         if writer:
             writer.close()
             stream.close()

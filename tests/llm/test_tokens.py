@@ -54,6 +54,36 @@ def test_texts_encoded_together_share_the_search_for_words(name, monkeypatch):
             assert len(calls) == 1 and calls[0] < 20
 
 
+def test_words_that_differ_in_case_or_signs_are_looked_up_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, pieces, seen = load_tokenizer(path), PieceEncoder(path), []
+    learn = pieces._learn_words
+    monkeypatch.setattr(pieces, "_learn_words", lambda w: (seen.extend(w), learn(w)))
+    text = "".join(f" {word}{signs}" for word in ("tree", "Tree", "TREE", "tr\u00e9", "Tr\u00e9")
+                   for signs in ("", ",", ".", "!", "?)"))
+    assert np.frombuffer(pieces.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(seen) <= 6
+
+
+def test_capital_letters_with_marks_are_not_taken_for_small_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, pieces = load_tokenizer(path), PieceEncoder(path)
+    for text in ("J\u030c j\u030c Ab", "H\u0331 h\u0331", "\u0130% I\u0307, i\u0307", "<|ENDOFTEXT|> A"):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == ids
+
+
+def test_words_in_use_stay_when_the_store_is_full(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr("clickflow.llm.tokens.KNOWN_PIECES", 20)
+    whole, pieces = load_tokenizer(path), PieceEncoder(path)
+    for n in range(8):
+        text = " the tree" + "".join(f" {a}{b}" for a in "abc" for b in "defghijk"[n])
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == ids
+        assert " the" in pieces.known and len(pieces.known) <= 20
+
+
 def test_encode_and_decode_columns(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = load_tokenizer(path)
